@@ -161,28 +161,28 @@ def screen_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) ->
     )
 
 
-def _kept(screened: DataFrame, spec: TableSpec) -> DataFrame:
+def kept_rows(screened: DataFrame, spec: TableSpec) -> DataFrame:
     return screened.where(F.col(REASON).isNull()).select(*spec.column_names)
 
 
 def load_providers(feed: DataFrame) -> DataFrame:
     """Providers table: one row per kept Provider_ID."""
-    return _kept(screen_providers(feed), PROVIDERS)
+    return kept_rows(screen_providers(feed), PROVIDERS)
 
 
 def load_receivers(feed: DataFrame) -> DataFrame:
     """Receivers table: one row per kept Receiver_ID."""
-    return _kept(screen_receivers(feed), RECEIVERS)
+    return kept_rows(screen_receivers(feed), RECEIVERS)
 
 
 def load_food_listings(feed: DataFrame, providers: DataFrame) -> DataFrame:
     """Listings of known providers with a name and a non-negative quantity."""
-    return _kept(screen_listings(feed, providers), FOOD_LISTINGS)
+    return kept_rows(screen_listings(feed, providers), FOOD_LISTINGS)
 
 
 def load_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
     """Claims whose listing and receiver survived their own loads."""
-    return _kept(screen_claims(feed, listings, receivers), CLAIMS)
+    return kept_rows(screen_claims(feed, listings, receivers), CLAIMS)
 
 
 def load_tables(feeds: Feeds) -> Tables:
@@ -194,7 +194,7 @@ def load_tables(feeds: Feeds) -> Tables:
     return Tables(providers, receivers, listings, claims)
 
 
-def _rejects_of(spec: TableSpec, feed: DataFrame, screened: DataFrame) -> DataFrame:
+def rejects_of(spec: TableSpec, feed: DataFrame, screened: DataFrame) -> DataFrame:
     key = spec.key
     table = F.lit(spec.name).alias("Table_Name")
     null_key = feed.where(F.col(key).isNull()).select(
@@ -219,15 +219,15 @@ def load_rejects(feeds: Feeds) -> DataFrame:
     """Every feed line the loads leave out, with the first reason that excludes it."""
     sp = screen_providers(feeds.providers)
     sr = screen_receivers(feeds.receivers)
-    providers, receivers = _kept(sp, PROVIDERS), _kept(sr, RECEIVERS)
+    providers, receivers = kept_rows(sp, PROVIDERS), kept_rows(sr, RECEIVERS)
     sl = screen_listings(feeds.food_listings, providers)
-    listings = _kept(sl, FOOD_LISTINGS)
+    listings = kept_rows(sl, FOOD_LISTINGS)
     sc = screen_claims(feeds.claims, listings, receivers)
     parts = [
-        _rejects_of(PROVIDERS, feeds.providers, sp),
-        _rejects_of(RECEIVERS, feeds.receivers, sr),
-        _rejects_of(FOOD_LISTINGS, feeds.food_listings, sl),
-        _rejects_of(CLAIMS, feeds.claims, sc),
+        rejects_of(PROVIDERS, feeds.providers, sp),
+        rejects_of(RECEIVERS, feeds.receivers, sr),
+        rejects_of(FOOD_LISTINGS, feeds.food_listings, sl),
+        rejects_of(CLAIMS, feeds.claims, sc),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -365,8 +365,7 @@ def _sql_rejects(spec: TableSpec, reason_sql: str, parent_join: str) -> str:
   ) WHERE reason IS NOT NULL"""
 
 
-LOAD_REJECTS_SQL = over_loaded_tables(
-    " UNION ALL ".join(
+REJECTS_UNION_SQL = " UNION ALL ".join(
         [
             _sql_rejects(PROVIDERS, "CASE WHEN x.Name IS NULL THEN 'missing_name' END", ""),
             _sql_rejects(RECEIVERS, "CASE WHEN x.Name IS NULL THEN 'missing_name' END", ""),
@@ -384,5 +383,5 @@ LOAD_REJECTS_SQL = over_loaded_tables(
                 "LEFT JOIN receivers r ON x.Receiver_ID = r.Receiver_ID",
             ),
         ]
-    )
 )
+LOAD_REJECTS_SQL = over_loaded_tables(REJECTS_UNION_SQL)

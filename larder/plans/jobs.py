@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import approx, checks, dashboard, insights, load, reports
+from larder.operators import approx, checks, dashboard, insights, load, network, reports, submissions
 from larder.operators.load import Tables
-from larder.sources.feeds import read_feeds
+from larder.plans import refresh
+from larder.session import fresh_path
+from larder.sources.feeds import read_feeds, read_form_log
+from larder.sources.tables import write_table, write_tables
 
 
 def loaded_tables(spark: SparkSession, source: str) -> Tables:
@@ -286,3 +289,68 @@ def approx_quantity_percentiles(spark: SparkSession, source: str) -> DataFrame:
 
 def approx_top_claimed_listings(spark: SparkSession, source: str) -> DataFrame:
     return approx.approx_top_claimed_listings(loaded_tables(spark, source))
+
+
+# -- tables, refresh and writes ------------------------------------------------
+
+
+def table_counts(spark: SparkSession, source: str) -> DataFrame:
+    return refresh.table_counts(loaded_tables(spark, source))
+
+
+def full_refresh(spark: SparkSession, source: str) -> DataFrame:
+    """Rebuild from the feeds into a fresh run folder under the shared folder."""
+    return refresh.full_refresh(spark, read_feeds(spark, source), fresh_path(spark, "refresh"))
+
+
+def claims_enriched(spark: SparkSession, source: str) -> DataFrame:
+    """Write the wide claims table to a fresh folder and read it back."""
+    path = fresh_path(spark, "claims_enriched")
+    write_table(insights.claims_enriched(loaded_tables(spark, source)), path)
+    return spark.read.parquet(path)
+
+
+def claim_network_components(spark: SparkSession, source: str) -> DataFrame:
+    return network.claim_network_components(spark, loaded_tables(spark, source))
+
+
+# -- form log ------------------------------------------------------------------
+
+
+def applied_submissions(spark: SparkSession, source: str) -> submissions.Applied:
+    """The form log of ``source`` applied to the tables loaded from its feeds."""
+    return submissions.apply_submissions(
+        spark, loaded_tables(spark, source), read_form_log(spark, source)
+    )
+
+
+def apply_submissions(spark: SparkSession, source: str) -> DataFrame:
+    """Apply the form log, write the four tables and outcomes to a new folder."""
+    applied = applied_submissions(spark, source)
+    dest = fresh_path(spark, "submissions")
+    write_tables({**applied.tables.as_dict(), "outcomes": applied.outcomes}, dest)
+    return spark.read.parquet(f"{dest}/outcomes")
+
+
+def providers_after_submissions(spark: SparkSession, source: str) -> DataFrame:
+    return applied_submissions(spark, source).tables.providers
+
+
+def receivers_after_submissions(spark: SparkSession, source: str) -> DataFrame:
+    return applied_submissions(spark, source).tables.receivers
+
+
+def listings_after_submissions(spark: SparkSession, source: str) -> DataFrame:
+    return applied_submissions(spark, source).tables.food_listings
+
+
+def claims_after_submissions(spark: SparkSession, source: str) -> DataFrame:
+    return applied_submissions(spark, source).tables.claims
+
+
+def claim_status_transitions(spark: SparkSession, source: str) -> DataFrame:
+    return submissions.claim_status_transitions(applied_submissions(spark, source))
+
+
+def listing_update_history(spark: SparkSession, source: str) -> DataFrame:
+    return submissions.listing_update_history(applied_submissions(spark, source))
