@@ -336,9 +336,12 @@ claims AS (
 def over_loaded_tables(sql: str) -> str:
     """Prefix a query over providers/receivers/food_listings/claims with the load CTEs."""
     body = sql.strip()
+    head = LOADED_TABLES_SQL
+    if body[:14].upper() == "WITH RECURSIVE":
+        return f"WITH RECURSIVE{head[4:]},\n{body[14:].lstrip()}"
     if body[:4].upper() == "WITH":
-        return f"{LOADED_TABLES_SQL},\n{body[4:].lstrip()}"
-    return f"{LOADED_TABLES_SQL}\n{body}"
+        return f"{head},\n{body[4:].lstrip()}"
+    return f"{head}\n{body}"
 
 
 LOAD_PROVIDERS_SQL = over_loaded_tables("SELECT * FROM providers")

@@ -79,3 +79,21 @@ def claim_network_components(spark: SparkSession, t: Tables, max_rounds: int = 1
     return nodes.join(sizes, "Component_ID").select(
         "Node_Type", "Node_ID", "Component_ID", "Component_Size"
     )
+
+
+CLAIM_NETWORK_COMPONENTS_SQL = """
+WITH RECURSIVE e AS (
+  SELECT DISTINCT c.Receiver_ID AS r, l.Provider_ID AS p
+  FROM claims c JOIN food_listings l ON c.Food_ID = l.Food_ID WHERE c.Status = 'Completed'),
+link AS (SELECT 'receiver' AS from_type, r AS from_id, 'provider' AS to_type, p AS to_id FROM e
+         UNION SELECT 'provider', p, 'receiver', r FROM e),
+reach(src_type, src_id, dst_type, dst_id) AS (
+  SELECT from_type, from_id, from_type, from_id FROM link
+  UNION SELECT reach.src_type, reach.src_id, link.to_type, link.to_id FROM reach
+        JOIN link ON reach.dst_type = link.from_type AND reach.dst_id = link.from_id),
+comp AS (SELECT src_type AS Node_Type, src_id AS Node_ID,
+                min(dst_id) FILTER (WHERE dst_type = 'receiver') AS Component_ID
+         FROM reach GROUP BY src_type, src_id)
+SELECT Node_Type, Node_ID, Component_ID,
+       count(*) OVER (PARTITION BY Component_ID) AS Component_Size
+FROM comp"""
