@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from larder.operators.load import Tables
 
-# Relative standard deviation of the HyperLogLog++ sketches: 1% keeps almost
-# every estimate within 5% and all within 15% of the exact count.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the HyperLogLog++ sketches (4,096 registers):
+# 1.6% keeps over 99% of estimates within 5% and all within 15%; small counts
+# are counted exactly by the sketch's linear-counting range.
+DISTINCT_RSD = 0.02
 # Quantile summary accuracy: rank error at most n / 10,000.
 PERCENTILE_ACCURACY = 10_000
 

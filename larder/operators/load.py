@@ -185,6 +185,15 @@ def load_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> D
     return kept_rows(screen_claims(feed, listings, receivers), CLAIMS)
 
 
+def latest_claim_day(claims_feed: DataFrame) -> DataFrame:
+    """One row, ``Day``: the calendar day of the latest parseable claim time in the feed.
+
+    Replaying a historical feed, this stands for "today". One scan with a
+    partial max per task; no shuffle of rows.
+    """
+    return claims_feed.agg(F.max(F.to_date(parse_claim_time(F.col("Timestamp")))).alias("Day"))
+
+
 def load_tables(feeds: Feeds) -> Tables:
     """All four loads, parents first."""
     providers = load_providers(feeds.providers)
@@ -235,6 +244,15 @@ def load_rejects(feeds: Feeds) -> DataFrame:
     return out
 
 
+def rejects_summary(rejects: DataFrame) -> DataFrame:
+    """Rejected lines per table and reason: the data-quality headline of a load."""
+    return (
+        rejects.groupBy("Table_Name", "Reason")
+        .agg(F.count(F.lit(1)).alias("Lines"))
+        .orderBy("Table_Name", F.desc("Lines"), "Reason")
+    )
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the loads, used to test them. The CTEs define the
 # loaded tables providers, receivers, food_listings and claims over the feeds.
@@ -299,6 +317,9 @@ _SQL_TIME = (
     f"regexp_extract({_T}, '{US_TIME_PATTERN}', 5) || ':00' END) AS TIMESTAMP)"
 )
 
+CLAIM_TIME_SQL = _SQL_TIME
+LATEST_CLAIM_DAY_SQL = f"(SELECT max(CAST({_SQL_TIME} AS DATE)) FROM claims_data)"
+
 LOADED_TABLES_SQL = f"""WITH
 providers AS (
   SELECT Provider_ID, Name, {_sql_category('"Type"', PROVIDERS, "Type")} AS "Type",
@@ -388,3 +409,6 @@ REJECTS_UNION_SQL = " UNION ALL ".join(
         ]
 )
 LOAD_REJECTS_SQL = over_loaded_tables(REJECTS_UNION_SQL)
+REJECTS_SUMMARY_SQL = over_loaded_tables(
+    f"SELECT Table_Name, Reason, count(*) AS Lines FROM ({REJECTS_UNION_SQL}) GROUP BY 1, 2"
+)

@@ -24,6 +24,11 @@ def loaded_tables(spark: SparkSession, source: str) -> Tables:
     return load.load_tables(read_feeds(spark, source))
 
 
+def feed_today(spark: SparkSession, source: str):
+    """Default ``as_of``: the latest claim day in the claims feed (one scalar)."""
+    return load.latest_claim_day(read_feeds(spark, source).claims).first()["Day"]
+
+
 # -- loads and audits --------------------------------------------------------
 
 
@@ -47,6 +52,10 @@ def load_rejects(spark: SparkSession, source: str) -> DataFrame:
     return load.load_rejects(read_feeds(spark, source))
 
 
+def rejects_summary(spark: SparkSession, source: str) -> DataFrame:
+    return load.rejects_summary(load.load_rejects(read_feeds(spark, source)))
+
+
 def check_primary_key(spark: SparkSession, source: str) -> DataFrame:
     return checks.check_primary_key(read_feeds(spark, source))
 
@@ -127,7 +136,7 @@ def donated_per_provider(spark: SparkSession, source: str) -> DataFrame:
 
 
 def expiring_listings(spark: SparkSession, source: str) -> DataFrame:
-    return reports.expiring_listings(loaded_tables(spark, source))
+    return reports.expiring_listings(loaded_tables(spark, source), feed_today(spark, source))
 
 
 def provider_conversion(spark: SparkSession, source: str) -> DataFrame:
@@ -139,7 +148,7 @@ def completed_claims_per_city(spark: SparkSession, source: str) -> DataFrame:
 
 
 def daily_claims(spark: SparkSession, source: str) -> DataFrame:
-    return reports.daily_claims(loaded_tables(spark, source))
+    return reports.daily_claims(loaded_tables(spark, source), feed_today(spark, source))
 
 
 def unclaimed_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -201,11 +210,11 @@ def default_city(spark: SparkSession, source: str) -> DataFrame:
 
 
 def expiring_unclaimed_listings(spark: SparkSession, source: str) -> DataFrame:
-    return insights.expiring_unclaimed_listings(loaded_tables(spark, source))
+    return insights.expiring_unclaimed_listings(loaded_tables(spark, source), feed_today(spark, source))
 
 
 def expired_unclaimed_by_provider(spark: SparkSession, source: str) -> DataFrame:
-    return insights.expired_unclaimed_by_provider(loaded_tables(spark, source))
+    return insights.expired_unclaimed_by_provider(loaded_tables(spark, source), feed_today(spark, source))
 
 
 def provider_scorecard(spark: SparkSession, source: str) -> DataFrame:
