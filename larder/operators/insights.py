@@ -16,6 +16,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from larder.functions.clock import MICROS_PER_MINUTE, micros
 from larder.functions.text import INNER_SPACE_PATTERN, TRIM_PATTERN, contact_key, squash_ws
 from larder.operators.load import Tables
 from larder.operators.reports import AS_OF_SQL, as_of_or_latest_claim_day, n, qty
@@ -482,11 +483,10 @@ def receiver_claim_sessions(t: Tables, gap_minutes: int = 120) -> DataFrame:
     chunk or session of a receiver, which is bounded by the time span over the
     gap, not by the number of claims.
     """
-    gap = gap_minutes * 60
-    secs = F.unix_micros(F.col("Timestamp").cast("timestamp")) / F.lit(1_000_000)
+    gap = gap_minutes * MICROS_PER_MINUTE
     c = t.claims.where(F.col("Timestamp").isNotNull()).select(
-        "Receiver_ID", "Timestamp", secs.alias("_s")
-    ).withColumn("_chunk", F.floor(F.col("_s") / gap))
+        "Receiver_ID", "Timestamp", micros("Timestamp").alias("_s")
+    ).withColumn("_chunk", F.floor(F.col("_s") / F.lit(float(gap))).cast("bigint"))
 
     w1 = Window.partitionBy("Receiver_ID", "_chunk").orderBy("_s")
     local = (

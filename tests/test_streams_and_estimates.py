@@ -172,3 +172,22 @@ def test_network_components_on_dirty_feeds(spark):
     got = sorted(tuple(r) for r in network.claim_network_components(spark, tables).collect())
     # completed claims 100 (receiver 1) and 101 (receiver 2) on provider 1's listing 10
     assert got == [("provider", 1, 1, 3), ("receiver", 1, 1, 3), ("receiver", 2, 1, 3)]
+
+
+def test_sessions_ignore_session_zone(spark):
+    # made-up claim times around a daylight-saving change in the session zone
+    base = dt.datetime(2024, 3, 10, 0, 0)
+    rows = [(7, base + dt.timedelta(minutes=m)) for m in (30, 100, 150, 245, 400)]
+    claims = spark.createDataFrame(
+        [(i, 10, rid, "Pending", ts) for i, (rid, ts) in enumerate(rows)],
+        "Claim_ID bigint, Food_ID bigint, Receiver_ID bigint, Status string, Timestamp timestamp_ntz",
+    )
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = support.spark_rows(insights.receiver_claim_sessions(load.Tables(None, None, None, claims), 90))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    exp = [tuple(support.norm(v) for v in r) for r in _sessions_brute(rows, 90)]
+    a, b = support.diff(got, exp)
+    assert not a and not b
