@@ -412,3 +412,99 @@ LOAD_REJECTS_SQL = over_loaded_tables(REJECTS_UNION_SQL)
 REJECTS_SUMMARY_SQL = over_loaded_tables(
     f"SELECT Table_Name, Reason, count(*) AS Lines FROM ({REJECTS_UNION_SQL}) GROUP BY 1, 2"
 )
+
+
+# ---------------------------------------------------------------------------
+# The cleaning steps one at a time, for inspecting what each does to a feed.
+
+
+def parsed_expiry_dates(feed: DataFrame) -> DataFrame:
+    """Listing lines with their expiry text and the date parsed from it."""
+    return feed.select("line_no", "Food_ID", F.col("Expiry_Date").alias("Expiry_Text"),
+                       parse_date(F.col("Expiry_Date")).alias("Expiry_Date"))
+
+
+def parsed_claim_times(feed: DataFrame) -> DataFrame:
+    """Claim lines with their time text and the time parsed from it."""
+    return feed.select("line_no", "Claim_ID", F.col("Timestamp").alias("Timestamp_Text"),
+                       parse_claim_time(F.col("Timestamp")).alias("Timestamp"))
+
+
+def parsed_quantities(feed: DataFrame) -> DataFrame:
+    """Listing lines with their quantity text and the integer parsed from it."""
+    return feed.select("line_no", "Food_ID", F.col("Quantity").alias("Quantity_Text"),
+                       parse_quantity(F.col("Quantity")).alias("Quantity"))
+
+
+def keyed_lines(feed: DataFrame, key: str) -> DataFrame:
+    """Feed lines that carry a key."""
+    return feed.where(F.col(key).isNotNull())
+
+
+def linked_listing_lines(feed: DataFrame, providers: DataFrame) -> DataFrame:
+    """Considered listing lines whose provider survived its load."""
+    return first_line_per_key(feed, "Food_ID").join(
+        providers.select("Provider_ID"), "Provider_ID", "left_semi"
+    ).select(*feed.columns)
+
+
+def linked_claim_lines(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
+    """Considered claim lines whose listing and receiver survived their loads."""
+    return (
+        first_line_per_key(feed, "Claim_ID")
+        .join(listings.select("Food_ID"), "Food_ID", "left_semi")
+        .join(receivers.select("Receiver_ID"), "Receiver_ID", "left_semi")
+        .select(*feed.columns)
+    )
+
+
+def normalized_categories(feeds: Feeds) -> DataFrame:
+    """Every category value of every distinct feed line, as sent and as normalised."""
+    out = None
+    for spec in (PROVIDERS, RECEIVERS, FOOD_LISTINGS, CLAIMS):
+        df = feeds.get(spec.name).dropDuplicates(["line_no"])
+        for cat in spec.categories:
+            part = df.select(
+                F.lit(spec.name).alias("Table_Name"), "line_no",
+                F.lit(cat.column).alias("Column_Name"), F.col(cat.column).alias("Value"),
+                normalize_category(cat.column, cat).alias("Normalized"),
+            )
+            out = part if out is None else out.unionByName(part)
+    return out
+
+
+PARSE_DATE_SQL = (
+    f"SELECT line_no, Food_ID, Expiry_Date AS Expiry_Text, {_SQL_DATE} AS Expiry_Date "
+    "FROM food_listings_data"
+)
+PARSE_TIMESTAMP_SQL = (
+    f'SELECT line_no, Claim_ID, "Timestamp" AS Timestamp_Text, {_SQL_TIME} AS "Timestamp" '
+    "FROM claims_data"
+)
+CAST_KEYS_SQL = (
+    f"SELECT line_no, Food_ID, Quantity AS Quantity_Text, {_SQL_QUANTITY} AS Quantity "
+    "FROM food_listings_data"
+)
+DROP_NULL_KEYS_SQL = "SELECT * FROM claims_data WHERE Claim_ID IS NOT NULL"
+DEDUP_KEEP_FIRST_SQL = (
+    "SELECT line_no, Claim_ID, Food_ID, Receiver_ID, Status, \"Timestamp\" "
+    f"FROM ({_sql_first('claims_data', 'Claim_ID')})"
+)
+FK_FILTER_LISTINGS_SQL = over_loaded_tables(
+    "SELECT line_no, Food_ID, Food_Name, Quantity, Expiry_Date, Provider_ID, Provider_Type, "
+    f"Location, Food_Type, Meal_Type FROM ({_sql_first('food_listings_data', 'Food_ID')}) "
+    "WHERE Provider_ID IN (SELECT Provider_ID FROM providers)"
+)
+FK_FILTER_CLAIMS_SQL = over_loaded_tables(
+    "SELECT line_no, Claim_ID, Food_ID, Receiver_ID, Status, \"Timestamp\" "
+    f"FROM ({_sql_first('claims_data', 'Claim_ID')}) "
+    "WHERE Food_ID IN (SELECT Food_ID FROM food_listings) "
+    "AND Receiver_ID IN (SELECT Receiver_ID FROM receivers)"
+)
+NORMALIZE_CATEGORIES_SQL = " UNION ALL ".join(
+    f"SELECT DISTINCT '{s.name}' AS Table_Name, line_no, '{cat.column}' AS Column_Name, "
+    f"\"{cat.column}\" AS Value, {_sql_category(chr(34) + cat.column + chr(34), s, cat.column)} "
+    f"AS Normalized FROM {s.feed}"
+    for s in (PROVIDERS, RECEIVERS, FOOD_LISTINGS, CLAIMS)
+    for cat in s.categories
+)

@@ -11,7 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import approx, checks, dashboard, insights, load, network, reports, submissions
+from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS
+from larder.operators import (
+    approx, changes, checks, dashboard, insights, load, network, reports, submissions,
+)
 from larder.operators.load import Tables
 from larder.plans import refresh
 from larder.session import fresh_path
@@ -76,6 +79,100 @@ def check_foreign_key(spark: SparkSession, source: str) -> DataFrame:
     return checks.check_foreign_key(read_feeds(spark, source))
 
 
+# -- cleaning steps, one at a time ------------------------------------------------
+
+
+def parse_date(spark: SparkSession, source: str) -> DataFrame:
+    return load.parsed_expiry_dates(read_feeds(spark, source).food_listings)
+
+
+def parse_timestamp(spark: SparkSession, source: str) -> DataFrame:
+    return load.parsed_claim_times(read_feeds(spark, source).claims)
+
+
+def cast_keys(spark: SparkSession, source: str) -> DataFrame:
+    return load.parsed_quantities(read_feeds(spark, source).food_listings)
+
+
+def drop_null_keys(spark: SparkSession, source: str) -> DataFrame:
+    return load.keyed_lines(read_feeds(spark, source).claims, "Claim_ID")
+
+
+def dedup_keep_first(spark: SparkSession, source: str) -> DataFrame:
+    return load.first_line_per_key(read_feeds(spark, source).claims, "Claim_ID")
+
+
+def fk_filter_listings(spark: SparkSession, source: str) -> DataFrame:
+    feeds = read_feeds(spark, source)
+    return load.linked_listing_lines(feeds.food_listings, load.load_providers(feeds.providers))
+
+
+def fk_filter_claims(spark: SparkSession, source: str) -> DataFrame:
+    t = loaded_tables(spark, source)
+    return load.linked_claim_lines(read_feeds(spark, source).claims, t.food_listings, t.receivers)
+
+
+def normalize_categories(spark: SparkSession, source: str) -> DataFrame:
+    return load.normalized_categories(read_feeds(spark, source))
+
+
+# -- batch changes of one kind ---------------------------------------------------
+
+
+def _change_input(spark: SparkSession, source: str, form: str):
+    return loaded_tables(spark, source), changes.forms_of(read_form_log(spark, source), form)
+
+
+def insert_listings(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "add_listing")
+    return changes.insert(t, FOOD_LISTINGS, rows)
+
+
+def update_listings(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "update_listing")
+    return changes.update(t, FOOD_LISTINGS, rows)
+
+
+def delete_listings(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "delete_listing")
+    return changes.remaining_keys(changes.delete(t, FOOD_LISTINGS, rows))
+
+
+def insert_claims(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "add_claim")
+    return changes.insert(t, CLAIMS, rows)
+
+
+def update_claim_status(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "update_claim")
+    return changes.update(t, CLAIMS, rows)
+
+
+def delete_claims(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "delete_claim")
+    return changes.remaining_keys(changes.delete(t, CLAIMS, rows))
+
+
+def insert_providers(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "add_provider")
+    return changes.insert(t, PROVIDERS, rows)
+
+
+def insert_receivers(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "add_receiver")
+    return changes.insert(t, RECEIVERS, rows)
+
+
+def delete_providers(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "delete_provider")
+    return changes.remaining_keys(changes.delete(t, PROVIDERS, rows))
+
+
+def delete_receivers(spark: SparkSession, source: str) -> DataFrame:
+    t, rows = _change_input(spark, source, "delete_receiver")
+    return changes.remaining_keys(changes.delete(t, RECEIVERS, rows))
+
+
 # -- reports -----------------------------------------------------------------
 
 
