@@ -82,8 +82,8 @@ def delete(t: Tables, spec: TableSpec, keys: DataFrame) -> Tables:
         c = c.join(l.select("Food_ID"), "Food_ID", "left_semi")
     if spec.name == "receivers":
         c = c.join(r.select("Receiver_ID"), "Receiver_ID", "left_semi")
-    out = [x.select(*s.column_names) for x, s in zip((p, r, l, c), (PROVIDERS, RECEIVERS, FOOD_LISTINGS, CLAIMS))]
-    return Tables(*out)
+    specs = (PROVIDERS, RECEIVERS, FOOD_LISTINGS, CLAIMS)
+    return Tables(*(x.select(*s.column_names) for x, s in zip((p, r, l, c), specs)))
 
 
 def remaining_keys(t: Tables) -> DataFrame:
@@ -120,16 +120,17 @@ def insert_sql(spec: TableSpec, form: str) -> str:
 
 def update_sql(spec: TableSpec, form: str) -> str:
     columns = UPDATABLE[spec.name]
-    picks = ", ".join(f'arg_max("{c}", seq) AS "_{c}"' for c in columns)
+    picks = ", ".join(f'"{c}" AS "_{c}"' for c in columns)
     sel = ", ".join(
         f'CASE WHEN u.{spec.key} IS NOT NULL THEN u."_{c}" ELSE t."{c}" END AS "{c}"'
         if c in columns else f't."{c}"'
         for c in spec.column_names
     )
     return (
-        f"SELECT {sel} FROM {spec.name} t LEFT JOIN (SELECT {spec.key}, {picks} "
-        f"FROM form_submissions WHERE form = '{form}' AND {spec.key} IS NOT NULL "
-        f"GROUP BY {spec.key}) u ON t.{spec.key} = u.{spec.key}"
+        f"SELECT {sel} FROM {spec.name} t LEFT JOIN (SELECT {spec.key}, {picks} FROM ("
+        f"SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY seq DESC) AS n "
+        f"FROM form_submissions WHERE form = '{form}' AND {spec.key} IS NOT NULL) WHERE n = 1"
+        f") u ON t.{spec.key} = u.{spec.key}"
     )
 
 
