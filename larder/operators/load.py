@@ -21,6 +21,7 @@ skewed partitions (one receiver may hold a tenth of all claims).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -194,12 +195,20 @@ def latest_claim_day(claims_feed: DataFrame) -> DataFrame:
     return claims_feed.agg(F.max(F.to_date(parse_claim_time(F.col("Timestamp")))).alias("Day"))
 
 
-def load_tables(feeds: Feeds) -> Tables:
-    """All four loads, parents first."""
-    providers = load_providers(feeds.providers)
-    receivers = load_receivers(feeds.receivers)
-    listings = load_food_listings(feeds.food_listings, providers)
-    claims = load_claims(feeds.claims, listings, receivers)
+def load_tables(
+    feeds: Feeds, stage: Callable[[DataFrame], DataFrame] | None = None
+) -> Tables:
+    """All four loads, parents first.
+
+    ``stage`` (for example ``lambda df: df.checkpoint()``) is applied to each
+    table as soon as it is loaded, and children are built on the staged parent,
+    so a job that reads the tables many times computes each load once.
+    """
+    keep = stage or (lambda df: df)
+    providers = keep(load_providers(feeds.providers))
+    receivers = keep(load_receivers(feeds.receivers))
+    listings = keep(load_food_listings(feeds.food_listings, providers))
+    claims = keep(load_claims(feeds.claims, listings, receivers))
     return Tables(providers, receivers, listings, claims)
 
 

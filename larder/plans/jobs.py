@@ -17,7 +17,7 @@ from larder.operators import (
 )
 from larder.operators.load import Tables
 from larder.plans import refresh
-from larder.session import fresh_path
+from larder.session import fresh_path, shared_dir
 from larder.sources.feeds import read_feeds, read_form_log
 from larder.sources.tables import write_table, write_tables
 
@@ -424,9 +424,15 @@ def claim_network_components(spark: SparkSession, source: str) -> DataFrame:
 
 
 def applied_submissions(spark: SparkSession, source: str) -> submissions.Applied:
-    """The form log of ``source`` applied to the tables loaded from its feeds."""
+    """The form log of ``source`` applied to the tables loaded from its feeds.
+
+    Each loaded table is checkpointed as soon as it is built (children on the
+    staged parents), so the replay's passes read stored rows.
+    """
+    shared_dir(spark)
+    tables = load.load_tables(read_feeds(spark, source), stage=lambda df: df.checkpoint())
     return submissions.apply_submissions(
-        spark, loaded_tables(spark, source), read_form_log(spark, source)
+        spark, tables, read_form_log(spark, source), materialize=False
     )
 
 
