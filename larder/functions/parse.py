@@ -48,30 +48,25 @@ def _iso_from_us(c: Column, pattern: str) -> Column:
 def parse_date(col: Column | str) -> Column:
     """Expiry text to a date; impossible dates and other text to NULL."""
     c = _col(col)
-    iso = F.when(c.rlike(ISO_DATE_PATTERN), F.regexp_extract(c, ISO_DATE_PATTERN, 1))
+    # the gate fixes the layout; the cast checks the calendar
+    iso = F.when(c.rlike(ISO_DATE_PATTERN), F.substring(c, 1, 10))
     us = F.when(c.rlike(US_DATE_PATTERN), _iso_from_us(c, US_DATE_PATTERN))
     return F.coalesce(iso, us).try_cast("date")
 
 
-def _valid_clock(hour: Column, minute: Column, second: Column | None = None) -> Column:
-    ok = (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
-    if second is not None:
-        ok = ok & (second.cast("int") <= 59)
-    return ok
+def _valid_clock(hour: Column, minute: Column) -> Column:
+    return (hour.cast("int") <= 23) & (minute.cast("int") <= 59)
 
 
 def parse_claim_time(col: Column | str) -> Column:
-    """Claim time text to ``timestamp_ntz``; anything else to NULL."""
+    """Claim time text to ``timestamp_ntz``; anything else to NULL.
+
+    ISO text passes one regular-expression gate and is cast as is: the cast
+    accepts exactly the gated layout and rejects impossible dates and clock
+    values (hour 24, second 60). M/D/YYYY H:MM is rebuilt as ISO text first.
+    """
     c = _col(col)
-    p = ISO_TIME_PATTERN
-    h, m, s = (F.regexp_extract(c, p, i) for i in (2, 3, 4))
-    iso = F.when(
-        c.rlike(p) & _valid_clock(h, m, s),
-        F.concat(
-            F.regexp_extract(c, p, 1), F.lit(" "), h, F.lit(":"), m, F.lit(":"), s,
-            F.regexp_extract(c, p, 5),
-        ),
-    )
+    iso = F.when(c.rlike(ISO_TIME_PATTERN), c)
     q = US_TIME_PATTERN
     uh, um = F.regexp_extract(c, q, 4), F.regexp_extract(c, q, 5)
     us = F.when(
