@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination
+from larder.llm import decontamination, passages
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,3 +26,10 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(items, 256).alias("items_sha256"), "contaminated",
     )
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many words repeat earlier passages, and a digest of the words kept."""
+    kept = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
+    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
