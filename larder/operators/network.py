@@ -1,16 +1,7 @@
 """Networks of providers and receivers linked by completed claims.
 
-Connected components of the bipartite provider-receiver graph, found by
-minimum-label propagation: every receiver starts labelled with its own key,
-and each round a provider takes the smallest label among its receivers and a
-receiver the smallest among its providers and itself. Labels only decrease and
-stop changing after about half the graph's diameter; the final label is the
-smallest Receiver_ID of the component.
-
-Each round is two joins of the distinct edge list with one-row-per-node label
-tables, and two min-aggregations (combined map-side, so a hub receiver with
-many providers costs one partial row per map task). Labels are checkpointed
-in the shared folder every round, so the plan does not grow with the rounds.
+A network is a connected component of the bipartite provider-receiver graph and
+is named by its smallest Receiver_ID.
 """
 
 from __future__ import annotations
@@ -18,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators.components import connected_components
 from larder.operators.load import Tables
-from larder.session import shared_dir
 
 
 def completed_edges(t: Tables) -> DataFrame:
@@ -34,50 +25,21 @@ def completed_edges(t: Tables) -> DataFrame:
     )
 
 
-def claim_network_components(spark: SparkSession, t: Tables, max_rounds: int = 1000) -> DataFrame:
+def claim_network_components(spark: SparkSession, t: Tables) -> DataFrame:
     """One row per linked node: Node_Type, Node_ID, Component_ID, Component_Size."""
-    shared_dir(spark)
-    edges = completed_edges(t).checkpoint(eager=True)
-    provider_label = edges.groupBy("Provider_ID").agg(F.min("Receiver_ID").alias("label"))
-    provider_label = provider_label.checkpoint(eager=True)
-    receiver_label = None
-    for _ in range(max_rounds):
-        receiver_label = (
-            edges.join(provider_label, "Provider_ID")
-            .groupBy("Receiver_ID")
-            .agg(F.min("label").alias("_l"))
-            .select("Receiver_ID", F.least("_l", "Receiver_ID").alias("label"))
-            .checkpoint(eager=True)
-        )
-        updated = (
-            edges.join(receiver_label, "Receiver_ID")
-            .groupBy("Provider_ID")
-            .agg(F.min("label").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            updated.join(provider_label.withColumnRenamed("label", "_old"), "Provider_ID")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        provider_label = updated
-        if not changed:
-            break
-    else:
-        raise RuntimeError("label propagation did not converge")
-    nodes = provider_label.select(
-        F.lit("provider").alias("Node_Type"), F.col("Provider_ID").alias("Node_ID"),
-        F.col("label").alias("Component_ID"),
-    ).unionByName(
-        receiver_label.select(
-            F.lit("receiver").alias("Node_Type"), F.col("Receiver_ID").alias("Node_ID"),
-            F.col("label").alias("Component_ID"),
-        )
-    )
-    sizes = nodes.groupBy("Component_ID").agg(F.count(F.lit(1)).alias("Component_Size"))
-    return nodes.join(sizes, "Component_ID").select(
-        "Node_Type", "Node_ID", "Component_ID", "Component_Size"
+
+    def node(kind: int, key: str):
+        return F.struct(F.lit(kind).alias("kind"), F.col(key).alias("id"))
+
+    # Receivers order before providers, so the least node of a component is a receiver.
+    found = connected_components(completed_edges(t).select(node(1, "Provider_ID").alias("a"), node(0, "Receiver_ID").alias("b")))
+    nodes = found.union(found.select("component", "component").distinct()).toDF("node", "component")
+    sizes = nodes.groupBy("component").agg(F.count("*").alias("Component_Size"))
+    return nodes.join(sizes, "component").select(
+        F.when(F.col("node.kind") == 0, "receiver").otherwise("provider").alias("Node_Type"),
+        F.col("node.id").alias("Node_ID"),
+        F.col("component.id").alias("Component_ID"),
+        "Component_Size",
     )
 
 
