@@ -8,16 +8,31 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, passages
+from larder.llm import decontamination, near_duplicates, packing, passages, token_counts, token_files
+from larder.session import fresh_path
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its bytes and tokens, and whether it exceeds a context of 512 tokens."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.with_token_counts(docs, _tokenizer("byte_bpe_50k.json"))
+    n_bytes = F.octet_length(F.coalesce("text", F.lit(""))).cast("long")
+    return counted.select("doc_id", n_bytes.alias("n_bytes"), "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its words shared with benchmark items, and a digest of those items' ids."""
     found = decontamination.contamination(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
@@ -33,3 +48,21 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     kept = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its group of near copies by word pairs, and whether it is the one to keep."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle=2)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document piece, its place in training sequences of 2048 tokens, and a checksum of its ids."""
+    pieces = packing.token_pieces(_table(spark, folder, "documents"), _tokenizer("byte_bpe_50k.json"))
+    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all documents' ids to files and reports from them each document's place and checksum."""
+    path = fresh_path(spark, "token-ids")
+    token_files.write_token_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), path, end_id=2)
+    return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
