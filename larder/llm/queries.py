@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, near_duplicates, packing, passages, token_counts, token_files
+from larder.llm import decontamination, near_duplicates, packing, passages, quality, token_counts, token_files, toxicity
 from larder.session import fresh_path
 
 
@@ -66,3 +66,28 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     path = fresh_path(spark, "token-ids")
     token_files.write_token_files(_table(spark, folder, "documents"), _tokenizer("word_bpe_49k.json"), path, end_id=2)
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def _learnable(labels: DataFrame, folds: int, held_out: int) -> DataFrame:
+    return labels.where(~_held_out(folds, held_out))
+
+
+def _held_out(folds: int, fold: int) -> F.Column:
+    """Whether a document belongs to the fold that no model learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that its text is good; a quarter of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit_quality(docs, _learnable(_table(spark, folder, "labels"), 4, 2))
+    scored = quality.with_quality(docs, model)
+    return scored.select("doc_id", _held_out(4, 2).alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the probability that its text is toxic; a fifth of the labels is held out."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, _learnable(_table(spark, folder, "labels"), 5, 0))
+    scored = toxicity.with_toxicity(docs, model)
+    return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
