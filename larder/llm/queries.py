@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import decontamination, near_duplicates, packing, passages, quality, token_counts, token_files, toxicity
+from larder.llm import (
+    chat,
+    decontamination,
+    embedding_links,
+    near_duplicates,
+    packing,
+    passages,
+    quality,
+    token_counts,
+    token_files,
+    toxicity,
+)
 from larder.session import fresh_path
 
 
@@ -91,3 +102,13 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     model = toxicity.fit_toxicity(docs, _learnable(_table(spark, folder, "labels"), 5, 0))
     scored = toxicity.with_toxicity(docs, model)
     return scored.select("doc_id", _held_out(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
+    """Per turn of all conversations, its repaired role and its part of the training text."""
+    return chat.formatted_turns(_table(spark, folder, "conversations"))
+
+
+def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector, how many others are near-equal, and its group of near-equal vectors."""
+    return embedding_links.embedding_links(_table(spark, folder, "embeddings"))
