@@ -25,13 +25,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from larder.llm.bit_filter import bit_filter, may_match
 from larder.llm.words import PUNCTUATION, WordTable, byte_classes, mix, sequence_hashes, slices, winnow
 from larder.session import ship_package
 
 WORD, FOLD = byte_classes(PUNCTUATION, fold_case=True)
-FILTER_BITS = 1 << 26
-#: Bits in one value of Spark's bitmap functions.
-BITMAP = 32768
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
@@ -46,7 +44,7 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
         _item_grams(window), "item_id long, gram long, need int, item_around binary"
     )
     short = [r.need for r in items.where(F.col("need") < window).select("need").distinct().collect()]
-    keep = spark.sparkContext.broadcast(_gram_filter(items))
+    keep = spark.sparkContext.broadcast(bit_filter(items, F.col("gram")))
     grams = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long"), "text").mapInArrow(
         _document_grams(window, short, keep), "row long, doc_id long, n_words long, gram long, at int, around binary"
     )
@@ -75,21 +73,6 @@ def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10
     return docs.join(hit.distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("hit_id")), "left_anti")
 
 
-def _gram_filter(items: DataFrame) -> np.ndarray:
-    """Bits set at ``gram mod FILTER_BITS``, in at most ``FILTER_BITS / BITMAP`` rows."""
-    bit = F.pmod("gram", F.lit(FILTER_BITS)) + 1
-    rows = (
-        items.groupBy(F.bitmap_bucket_number(bit).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
-        .collect()
-    )
-    out = np.zeros(FILTER_BITS // 8, np.uint8)
-    for r in rows:
-        at = (r.bucket - 1) * BITMAP // 8
-        out[at : at + BITMAP // 8] = np.frombuffer(r.bits, np.uint8)
-    return out
-
-
 def _of_length(hashes: np.ndarray, n: int) -> np.ndarray:
     """Gram hashes that differ between lengths; never 0."""
     return mix(sequence_hashes(hashes, n) + np.uint64(n)) | np.uint64(1)
@@ -152,8 +135,7 @@ def _document_grams(window: int, short: list[int], keep) -> Callable:
                 at = np.flatnonzero(words.whole(n))
                 found.append((_of_length(words.hashes, n)[at], at))
             grams, at = (np.concatenate(x) for x in zip(*found))
-            bit = (grams.view(np.int64) % FILTER_BITS).astype(np.int64)
-            may = (bits[bit >> 3] >> (bit & 7).astype(np.uint8)) & 1 == 1
+            may = may_match(bits, grams.view(np.int64))
             grams, at = grams[may], at[may]
             owner = np.searchsorted(words.first, at, "right") - 1
             # One row per document besides, so that those without a match are reported; its gram is
