@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tokens import id_encoder
+from larder.llm.words import slices
 from larder.session import fresh_path, ship_package
 
 
@@ -37,7 +38,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = id_encoder(definition.value)
-        for batch in batches:
+        for batch in (s for b in batches for s in slices(b)):
             doc, piece, start, length, ids = [], [], [], [], []
             for i, text in enumerate(batch["text"]):
                 own = encode(text.as_py()) + end

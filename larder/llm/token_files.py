@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm.tokens import id_encoder
+from larder.llm.words import slices
 from larder.session import ship_package
 
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
@@ -146,7 +147,7 @@ def _encode(definition, end_id: int) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode, shard, start = id_encoder(definition.value), TaskContext.get().partitionId(), 0
-        for batch in (b.slice(i, 500) for b in batches for i in range(0, b.num_rows, 500)):
+        for batch in (s for b in batches for s in slices(b)):
             ids = [encode(t.as_py()) + end for t in batch["text"]]
             n = np.array([len(x) // 4 for x in ids])
             blocks, sizes = _blocks(n)

@@ -26,8 +26,8 @@ PLAIN = regex.compile(
     r"[\x00-įı-˿΄-ΊΌΎ-ΡΤ-҂Ҋ-ԯ‐-‧‰-⁞"
     r"₠-₿ぁ-ゖァ-ヺ一-龥가-힣]*+"
 )
-#: Words a worker remembers, about 100 MB, and the longest of them.
-REMEMBERED, LONGEST = 400_000, 64
+#: Words a worker remembers, about 50 MB, and the longest of them.
+REMEMBERED, LONGEST = 200_000, 64
 
 
 class Words(dict):

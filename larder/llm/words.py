@@ -3,7 +3,7 @@
 Tasks that compare word sequences (shared passages, repeated passages, near
 copies) never need the words themselves, only their equality. ``WordTable``
 splits and hashes a slice of an Arrow string column at once; a slice holds a
-few megabytes of text, or one document where that is longer, so memory is bound
+megabyte of text, or one document where that is longer, so memory is bound
 by the longest document.
 """
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 #: Words of more bytes are hashed one at a time.
 LONG_WORD = 256
 _ODD = np.uint64(0x9E3779B97F4A7C15)
