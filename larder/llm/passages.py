@@ -54,13 +54,15 @@ def without_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("_key"), "text", rest.alias("_rest"))
     # Every step below reads this one exchange, so the texts are shuffled once.
     order = Window.partitionBy("_key").orderBy(F.col("text"))
-    keyed = keyed.repartition("_key").withColumn("_copy", F.dense_rank().over(order))
+    twin = F.coalesce(F.lag("text").over(order) == F.col("text"), F.lit(False))
+    keyed = keyed.repartition("_key").select("*", F.dense_rank().over(order).alias("_copy"), twin.alias("_twin"))
+    single = keyed.where(~F.col("_twin"))
 
-    prefixes = keyed.mapInArrow(_short_prefixes(length), "prefix long, _key long, n int")
+    prefixes = single.mapInArrow(_short_prefixes(length), "prefix long, _key long, n int")
     common = prefixes.groupBy("prefix").agg(F.sum("n").alias("n")).where("n > 1").select("prefix")
     branches = prefixes.join(common, "prefix").groupBy("_key").agg(F.collect_set("prefix").alias("prefixes"))
 
-    suffixes = keyed.join(branches, "_key").mapInArrow(
+    suffixes = single.join(branches, "_key").mapInArrow(
         _suffixes(length), "node long, _key long, _copy int, start int, repeats int"
     )
     suffixes = suffixes.repartition("node").sortWithinPartitions("node", "_key", "_copy", "start")
