@@ -14,8 +14,5 @@ def ratio2(numerator: Column, denominator: Column) -> Column:
     denominator is 0 or NULL.
     """
     den = F.nullif(denominator.cast("bigint"), F.lit(0))
-    n = F.lit(200) * numerator.cast("bigint") + den
-    d = F.lit(2) * den
-    # n - n % d is an exact multiple of d, so the quotient is an exact integer
-    hundredths = ((n - n % d) / d).cast("bigint")
+    hundredths = F.call_function("div", F.lit(200) * numerator.cast("decimal(30,0)") + den, F.lit(2) * den.cast("decimal(30,0)"))
     return hundredths / F.lit(100.0)

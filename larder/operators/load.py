@@ -15,8 +15,8 @@ partial ``WindowGroupLimit`` before the shuffle, so a key repeated on many lines
 ships at most one row per map task: hot keys do not pile into one task.
 Parent checks are left outer joins to the parent's key column; the parent is
 unique on its key, so they never multiply rows, and adaptive execution picks a
-broadcast only when the measured parent size is below the threshold and splits
-skewed partitions (one receiver may hold a tenth of all claims).
+broadcast only when the measured parent size is below the threshold. One receiver
+may make a tenth of all claims, so claims meet receivers on the key and a salt.
 """
 
 from __future__ import annotations
@@ -88,6 +88,20 @@ def _parent_marker(parent: DataFrame, key: str, alias: str) -> DataFrame:
     return parent.select(F.col(key).alias(alias), F.lit(True).alias(alias + "_ok"))
 
 
+#: One receiver may make a tenth of all claims; its claims are dealt out this many ways.
+RECEIVER_SALTS = 16
+
+
+def _salted_receivers(receivers: DataFrame, alias: str) -> DataFrame:
+    """The receivers' keys once per salt, to be joined on the key and :func:`_salt`."""
+    salts = F.explode(F.sequence(F.lit(0), F.lit(RECEIVER_SALTS - 1)))
+    return receivers.select(F.col("Receiver_ID").alias(alias), salts.alias("_salt"))
+
+
+def _salt() -> Column:
+    return F.pmod(F.xxhash64("line_no"), F.lit(RECEIVER_SALTS)).cast("int")
+
+
 def screen_providers(feed: DataFrame) -> DataFrame:
     """Considered provider lines, cleaned, with ``_reason`` NULL when kept."""
     cat = PROVIDERS.category("Type")
@@ -145,9 +159,9 @@ def screen_listings(feed: DataFrame, providers: DataFrame) -> DataFrame:
 def screen_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
     first = first_line_per_key(feed, CLAIMS.key)
     lp = _parent_marker(listings, "Food_ID", "_fid")
-    rp = _parent_marker(receivers, "Receiver_ID", "_rid")
+    rp = _salted_receivers(receivers, "_rid")
     j = first.join(lp, first["Food_ID"] == lp["_fid"], "left").join(
-        rp, first["Receiver_ID"] == rp["_rid"], "left"
+        rp, (first["Receiver_ID"] == rp["_rid"]) & (_salt() == rp["_salt"]), "left"
     )
     return j.select(
         "line_no",
@@ -157,7 +171,7 @@ def screen_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) ->
         normalize_category("Status", CLAIMS.category("Status")).alias("Status"),
         parse_claim_time(F.col("Timestamp")).alias("Timestamp"),
         _first_failure(
-            (F.col("_fid_ok").isNull() | F.col("_rid_ok").isNull(), "unknown_parent"),
+            (F.col("_fid_ok").isNull() | F.col("_rid").isNull(), "unknown_parent"),
         ).alias(REASON),
     )
 
@@ -459,12 +473,10 @@ def linked_listing_lines(feed: DataFrame, providers: DataFrame) -> DataFrame:
 
 def linked_claim_lines(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> DataFrame:
     """Considered claim lines whose listing and receiver survived their loads."""
-    return (
-        first_line_per_key(feed, "Claim_ID")
-        .join(listings.select("Food_ID"), "Food_ID", "left_semi")
-        .join(receivers.select("Receiver_ID"), "Receiver_ID", "left_semi")
-        .select(*feed.columns)
-    )
+    rp = _salted_receivers(receivers, "_rid")
+    first = first_line_per_key(feed, "Claim_ID").join(listings.select("Food_ID"), "Food_ID", "left_semi")
+    known = (F.col("Receiver_ID") == rp["_rid"]) & (_salt() == rp["_salt"])
+    return first.join(rp, known, "left_semi").select(*feed.columns)
 
 
 def normalized_categories(feeds: Feeds) -> DataFrame:

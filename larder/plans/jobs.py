@@ -9,16 +9,19 @@ for other values.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS
+from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS, SPECS
 from larder.operators import (
     approx, changes, checks, dashboard, insights, load, network, reports, submissions,
 )
 from larder.operators.load import Tables
 from larder.plans import refresh
 from larder.session import fresh_path, shared_dir
-from larder.sources.feeds import read_feeds, read_form_log
+from larder.sources import csv
+from larder.sources.feeds import Feeds, read_feeds, read_form_log
 from larder.sources.tables import write_table, write_tables
 
 
@@ -188,8 +191,8 @@ def quantity_by_provider_type(spark: SparkSession, source: str) -> DataFrame:
     return reports.quantity_by_provider_type(loaded_tables(spark, source))
 
 
-def provider_contacts(spark: SparkSession, source: str) -> DataFrame:
-    return reports.provider_contacts(loaded_tables(spark, source))
+def provider_contacts(spark: SparkSession, source: str, city: str | None = None) -> DataFrame:
+    return reports.provider_contacts(loaded_tables(spark, source), city)
 
 
 def claims_per_receiver(spark: SparkSession, source: str) -> DataFrame:
@@ -275,8 +278,9 @@ def kpis(spark: SparkSession, source: str) -> DataFrame:
     return dashboard.kpis(loaded_tables(spark, source))
 
 
-def filter_listings(spark: SparkSession, source: str) -> DataFrame:
-    return dashboard.filter_listings(loaded_tables(spark, source))
+def filter_listings(spark: SparkSession, source: str, **filters: Sequence[str]) -> DataFrame:
+    """``filters``: cities, provider_types, food_types and meal_types to show."""
+    return dashboard.filter_listings(loaded_tables(spark, source), **filters)
 
 
 def browse_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -404,9 +408,22 @@ def table_counts(spark: SparkSession, source: str) -> DataFrame:
     return refresh.table_counts(loaded_tables(spark, source))
 
 
-def full_refresh(spark: SparkSession, source: str) -> DataFrame:
-    """Rebuild from the feeds into a fresh run folder under the shared folder."""
-    return refresh.full_refresh(spark, read_feeds(spark, source), fresh_path(spark, "refresh"))
+def full_refresh(spark: SparkSession, source: str, root: str | None = None, strict: bool = False) -> DataFrame:
+    """Rebuild from the Parquet feeds in ``source`` and publish under ``root``.
+
+    ``root`` stays the same from run to run, so readers find the latest one
+    there; by default it is a folder in the cluster's shared folder.
+    """
+    return refresh.full_refresh(spark, read_feeds(spark, source), root or f"{shared_dir(spark)}/refresh", strict)
+
+
+def refresh_from_csv(spark: SparkSession, folder: str, root: str, strict: bool = False) -> DataFrame:
+    """The same from headed CSV feeds, ``folder/providers_data.csv`` and so on; each may be a folder of files.
+
+    Optional columns that a feed lacks get their defaults.
+    """
+    feeds = {s.name: csv.apply_defaults(csv.read_csv_feed(spark, f"{folder}/{s.feed}.csv", s), s) for s in SPECS}
+    return refresh.full_refresh(spark, Feeds(**feeds), root, strict)
 
 
 def claims_enriched(spark: SparkSession, source: str) -> DataFrame:

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from fixtures import dirty_feeds
+from larder.functions.numeric import ratio2
 from larder.operators import checks, dashboard, insights, load, reports
 
 AS_OF = dt.date(2025, 3, 1)
@@ -132,3 +134,34 @@ def test_audits(spark):
     fk = rows(checks.check_foreign_key(feeds), "Table_Name", "line_no", "Column_Name", "Value")
     assert fk == sorted(
         [("claims", 5, "Receiver_ID", 99), ("food_listings", 3, "Provider_ID", 99)], key=_order)
+
+
+def test_claims_per_listing_and_provider(tables):
+    assert [tuple(r) for r in reports.claims_per_listing(tables).collect()] == [
+        (10, "Rolls", 2), (11, "Soup", 1), (15, "Pears", 1), (13, "Rice", 0)
+    ]
+    assert [tuple(r) for r in reports.completed_claims_per_provider(tables).collect()] == [(1, "Alpha", 2)]
+
+
+@pytest.mark.parametrize("filters, ids", [
+    ({}, [10, 11, 13, 15]),
+    ({"cities": ["Avon"]}, [10]),
+    ({"provider_types": ["Other"]}, [13, 15]),
+    ({"food_types": ["Vegan"]}, [10, 15]),
+    ({"meal_types": ["Breakfast", "Dinner"]}, [10, 13]),
+    ({"cities": ["Brook"], "food_types": ["Vegan"]}, [15]),
+    ({"cities": [], "meal_types": ["Lunch"]}, []),
+])
+def test_listing_filters(tables, filters, ids):
+    assert [r[0] for r in rows(dashboard.filter_listings(tables, **filters), "Food_ID")] == ids
+
+
+def test_provider_contacts_of_a_city(tables):
+    assert {r["Name"] for r in reports.provider_contacts(tables, "Avon").collect()} == {"Alpha", "Gamma"}
+
+
+def test_ratios_are_exact_for_large_counts(spark):
+    pairs = [(10**12 + i, 3 * 10**12 + 7 * i) for i in range(300)] + [(200, 3), (1, 8), (5, 0)]
+    found = spark.createDataFrame(pairs, "a long, b long").select("a", "b", ratio2(100 * F.col("a"), F.col("b")).alias("r"))
+    for a, b, r in found.collect():
+        assert r == ((20000 * a + b) // (2 * b) / 100 if b else None)

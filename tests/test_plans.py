@@ -34,3 +34,14 @@ def test_scan_reads_only_needed_columns(spark, small_dir):
     schemas = [line.split("ReadSchema:", 1)[1] for line in text.splitlines()
                if "food_listings_data" in line and "ReadSchema:" in line]
     assert schemas and all("Location" not in s and "Meal_Type" not in s for s in schemas)
+
+
+@pytest.mark.parametrize("name", ["claims_per_receiver", "receiver_claim_sessions", "fk_filter_claims"])
+def test_a_busy_receivers_claims_are_spread_over_tasks(spark, small_dir, name):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(getattr(jobs, name)(spark, small_dir))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert any("Join" in line and "_salt" in line for line in text.splitlines())
