@@ -46,7 +46,7 @@ def frequent_lengths(definition: str) -> dict[str, int]:
 
 @functools.lru_cache(maxsize=4)
 def _lengths(definition: str) -> Words:
-    return Words(lambda word: len(word_encoder(definition).whole(word)))
+    return Words(lambda word: len(word_encoder(definition).word(word)))
 
 
 def _count(shared) -> Callable:

@@ -12,22 +12,25 @@ from __future__ import annotations
 
 import functools
 import json
+import struct
 from collections.abc import Callable
 
-import numpy as np
 import regex
 from tokenizers import Tokenizer
 
 #: How byte-level tokenizers split, unless their file says otherwise.
 BYTE_LEVEL = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 #: Latin, Greek, Cyrillic, general punctuation, currency, kana, Han and Hangul characters
-#: that compose with nothing; without two whose lower case depends on their surroundings.
+#: that normal forms leave alone; without two whose lower case depends on their surroundings.
 PLAIN = regex.compile(
-    r"[\x00-įı-˿΄-ΊΌΎ-ΡΤ-҂Ҋ-ԯ‐-‧‰-⁞"
-    r"₠-₿ぁ-ゖァ-ヺ一-龥가-힣]*+"
+    r"[\x00-\u012f\u0131-\u02ff\u0384-\u0386\u0388-\u038a\u038c-\u038c\u038e-\u03a1\u03a4-\u0482\u048a-\u052f"
+    r"\u2010-\u2027\u2030-\u205e\u20a0-\u20bf\u3041-\u3096\u30a1-\u30fa\u4e00-\u9fa5\uac00-\ud7a3]*+"
 )
-#: Words a worker remembers, about 50 MB, and the longest of them.
-REMEMBERED, LONGEST = 200_000, 64
+#: Words a worker remembers, about 100 MB, and the longest of them.
+REMEMBERED, LONGEST = 400_000, 64
+#: Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
+PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
 
 
 class Words(dict):
@@ -77,6 +80,11 @@ class WordEncoder:
             return None
         return self.pattern.findall(text.lower() if self.lower else text)
 
+    def word(self, word: str) -> list[int]:
+        """The ids of one word from ``split``, by the tokenizer's model alone."""
+        written = word.encode("utf-8").decode("latin-1").translate(WRITTEN)
+        return [token.id for token in self.tokenizer.model.tokenize(written)]
+
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
@@ -92,13 +100,14 @@ def id_encoder(definition: str) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers."""
     encoder = word_encoder(definition)
 
-    def encode(text: str) -> bytes:
-        return np.array(encoder.whole(text), "<u4").tobytes()
-
-    words = Words(encode)
+    words = Words(lambda word: _packed(encoder.word(word)))
 
     def ids(text: str | None) -> bytes:
         split = encoder.split(text or "")
-        return encode(text) if split is None else b"".join(map(words.__getitem__, split))
+        return _packed(encoder.whole(text)) if split is None else b"".join(map(words.__getitem__, split))
 
     return ids
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
