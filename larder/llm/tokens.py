@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import functools
 import json
+import re
 import struct
 from collections.abc import Callable
 
@@ -71,14 +72,16 @@ class WordEncoder:
             ):
                 self.lower, pattern = True, first["pattern"]["Regex"]
         self.pattern = regex.compile(pattern) if pattern else None
+        self.ascii_pattern = re.compile(_in_ascii(pattern), re.ASCII) if pattern else None
 
     def split(self, text: str) -> list[str] | None:
         """The text's words, or None if the tokenizer must see it whole."""
         if self.pattern is None or any(s in text for s in self.special):
             return None
-        if not text.isascii() and not PLAIN.fullmatch(text):
-            return None
-        return self.pattern.findall(text.lower() if self.lower else text)
+        plain = text.lower() if self.lower else text
+        if text.isascii():
+            return self.ascii_pattern.findall(plain)
+        return self.pattern.findall(plain) if PLAIN.fullmatch(text) else None
 
     def word(self, word: str) -> list[int]:
         """The ids of one word from ``split``, by the tokenizer's model alone."""
@@ -89,6 +92,13 @@ class WordEncoder:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def _in_ascii(pattern: str) -> str:
+    """The same split for ASCII texts, without Unicode properties, which ``re`` matches much faster."""
+    for name, members in ((r"\p{L}", "A-Za-z"), (r"\p{N}", "0-9")):
+        pattern = re.sub(r"\[[^]]*\]", lambda m: m[0].replace(name, members), pattern).replace(name, f"[{members}]")
+    return pattern
+
+
 @functools.lru_cache(maxsize=4)
 def word_encoder(definition: str) -> WordEncoder:
     """One encoder per worker process and definition."""

@@ -33,6 +33,7 @@ def test_ids_equal_the_tokenizers(name):
     plain = [chr(c) for c in range(0x3100) if tokens.PLAIN.fullmatch(chr(c))]
     texts = ["it's we'LL 'S ", " \n  a\t\tb  ", "<|endoftext|> a", "a<|startoftext|>b", "\U0001f600 é", "İΑΣ ας", "½²3"]
     texts += ["".join(rnd.choice([rnd.choice(plain), "'", "s", " ", "re", "\n"]) for _ in range(60)) for _ in range(500)]
+    texts += ["".join(rnd.choices([chr(c) for c in range(128)] + ["'s", " ", "ab"] * 30, k=60)) for _ in range(500)]
     texts += ["".join(plain), " ".join(plain), "a".join(plain)]
     for text in texts:
         assert np.frombuffer(encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
