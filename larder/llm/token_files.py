@@ -71,14 +71,9 @@ def pack(ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = np.arange(BLOCK + COUNTS[0]) < sizes[:, None]
     table = np.zeros(inside.shape, np.uint64)
     table[inside] = ids
+    # As a float, a value's exponent is its width; from 2**53 on it may count a bit too many, which does no harm.
     bits = np.zeros(table.shape, np.uint8)
-    rest, step = table.copy(), 32
-    while step:
-        high = rest >= np.uint64(1) << np.uint64(step)
-        bits[high] += step
-        rest[high] >>= np.uint64(step)
-        step //= 2
-    bits += rest > 0
+    bits[inside] = np.frexp(ids.astype(np.float64))[1]
     escaped = bits > 60
     selector = np.full(table.shape, len(COUNTS) - 1, np.uint8)
     widest = {1: bits}

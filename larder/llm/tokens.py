@@ -32,6 +32,7 @@ REMEMBERED, LONGEST = 400_000, 64
 #: Byte-level vocabularies write printable bytes as themselves and the others from U+0100 on.
 PRINTABLE = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
 WRITTEN = {b: 0x100 + i for i, b in enumerate(b for b in range(0x100) if b not in PRINTABLE)}
+SPACE = chr(WRITTEN[0x20])
 
 
 class Words(dict):
@@ -56,6 +57,7 @@ class WordEncoder:
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
+        self.model = self.tokenizer.model
         parts = json.loads(definition)
         self.special = [t["content"] for t in parts["added_tokens"]]
         self.lower, pattern = False, None
@@ -71,31 +73,40 @@ class WordEncoder:
                 and not others[0]["add_prefix_space"] and steps == ["NFC", "Replace", "Lowercase"]
             ):
                 self.lower, pattern = True, first["pattern"]["Regex"]
-        self.pattern = regex.compile(pattern) if pattern else None
-        self.ascii_pattern = re.compile(_in_ascii(pattern), re.ASCII) if pattern else None
+        self.ascii_pattern = self.plain_pattern = None
+        if pattern:
+            self.ascii_pattern = re.compile(_spelled_out(pattern, "".join(map(chr, range(128)))))
+            plain = "".join(filter(PLAIN.fullmatch, map(chr, range(0xD800))))
+            self.plain_pattern = re.compile(_spelled_out(pattern, "".join({*plain, *plain.lower()})))
 
     def split(self, text: str) -> list[str] | None:
         """The text's words, or None if the tokenizer must see it whole."""
-        if self.pattern is None or any(s in text for s in self.special):
+        if self.plain_pattern is None or any(s in text for s in self.special):
             return None
         plain = text.lower() if self.lower else text
         if text.isascii():
             return self.ascii_pattern.findall(plain)
-        return self.pattern.findall(plain) if PLAIN.fullmatch(text) else None
+        return self.plain_pattern.findall(plain) if PLAIN.fullmatch(text) else None
 
     def word(self, word: str) -> list[int]:
         """The ids of one word from ``split``, by the tokenizer's model alone."""
-        written = word.encode("utf-8").decode("latin-1").translate(WRITTEN)
-        return [token.id for token in self.tokenizer.model.tokenize(written)]
+        if word.isascii() and word.isprintable():
+            written = word.replace(" ", SPACE)
+        else:
+            written = word.encode("utf-8").decode("latin-1").translate(WRITTEN)
+        return [token.id for token in self.model.tokenize(written)]
 
     def whole(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _in_ascii(pattern: str) -> str:
-    """The same split for ASCII texts, without Unicode properties, which ``re`` matches much faster."""
-    for name, members in ((r"\p{L}", "A-Za-z"), (r"\p{N}", "0-9")):
+def _spelled_out(pattern: str, characters: str) -> str:
+    """The same split for texts of ``characters`` alone, for ``re``: it knows no Unicode properties but is much faster."""
+    for name in (r"\p{L}", r"\p{N}", r"\s"):
+        members = re.escape("".join(regex.findall(name, characters)))
         pattern = re.sub(r"\[[^]]*\]", lambda m: m[0].replace(name, members), pattern).replace(name, f"[{members}]")
+        if name == r"\s":
+            pattern = pattern.replace(r"\S", f"[^{members}]")
     return pattern
 
 
