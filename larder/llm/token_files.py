@@ -58,7 +58,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = rows.groupBy("shard").agg(F.sum("n_tokens").alias("n"))  # one row per file
     before = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
     decoded = rows.mapInArrow(_decode, "shard int, shard_start long, doc_id long, n_tokens long, ids binary")
-    return decoded.join(before, "shard").select(
+    # Broadcast, since a dataset has far fewer files than the listing of a folder can hold; no ids are shuffled.
+    return decoded.join(F.broadcast(before), "shard").select(
         "doc_id", (F.col("before") + F.col("shard_start")).alias("start"), "n_tokens", "ids"
     )
 
