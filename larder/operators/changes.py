@@ -3,20 +3,27 @@
 Each function applies a DataFrame of changes, ordered by ``seq``, and returns
 the new table(s); the result equals submitting the rows one at a time:
 
-* **insert** keeps a row only when its key is new and its parents exist; among
-  rows with one key the first *valid* one wins (validate, then deduplicate);
-* **update** applies the last change per key to present keys; unknown keys are
-  ignored, and a change to NULL is a change;
+* **insert** keeps a row only when its key is new, its parents exist and its
+  values keep the table's rules; among rows with one key the first *valid* one
+  wins (validate, then deduplicate);
+* **update** applies the last valid change per key to present keys; unknown keys
+  are ignored, and a change to NULL is a change;
 * **delete** ignores unknown keys and cascades to dependent listings and claims.
 
+The table's rules are those of the audits: a name, no negative quantity, and
+categories from their allowed sets or NULL. ``rejected_inserts`` and
+``rejected_updates`` return the rows left out, each with its first reason.
+
 A batch of a single kind needs no ordering across keys, so these are plain
-semi/anti joins, a partial-limit window per key and one left join. For a log
+joins on keys, a partial-limit window per key and one left join. For a log
 mixing kinds, use :mod:`larder.operators.submissions`.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS, TableSpec
@@ -29,29 +36,64 @@ PARENTS = {
 UPDATABLE = {"food_listings": ("Quantity", "Expiry_Date"), "claims": ("Status",)}
 
 
+def _broken_rule(spec: TableSpec, columns: Iterable[str]) -> Column:
+    """The first rule that a row's values in ``columns`` break, or NULL."""
+    rules = [F.when(F.col(spec.key).isNull(), "null_key")]
+    for c in columns:
+        if c in ("Name", "Food_Name"):
+            rules.append(F.when(F.col(c).isNull(), "missing_name"))
+        elif c == "Quantity":
+            rules.append(F.when(F.col(c) < 0, "negative_quantity"))
+        elif category := spec.category(c):
+            rules.append(F.when(~F.col(c).isin(*category.allowed), "unknown_category"))
+    return F.coalesce(*rules)
+
+
+def _judged_inserts(t: Tables, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """``rows`` with ``Reason``: why a row cannot be inserted, other rows of the batch aside."""
+    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present"))
+    judged = rows.join(present, spec.key, "left")
+    known = F.lit(True)
+    for fk, parent in PARENTS.get(spec.name, ()):
+        found = t.get(parent.name).select(F.col(parent.key).alias(fk), F.lit(True).alias(f"_{fk}"))
+        judged = judged.join(found, fk, "left")
+        known = known & F.col(f"_{fk}").isNotNull()
+    reason = F.coalesce(
+        _broken_rule(spec, spec.column_names),
+        F.when(F.col("_present"), "duplicate_key"),
+        F.when(~known, "unknown_parent"),
+    )
+    return judged.withColumn("Reason", reason).select(*rows.columns, "Reason")
+
+
+def _numbered(judged: DataFrame, key: str) -> DataFrame:
+    """The valid rows, counted off per key in ``_n``."""
+    first = Window.partitionBy(key).orderBy("seq")
+    return judged.where(F.col("Reason").isNull()).withColumn("_n", F.row_number().over(first))
+
+
 def insert(t: Tables, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """``spec``'s table with the valid new rows of ``rows`` (columns of the table plus seq)."""
-    table = t.get(spec.name)
-    valid = rows.where(F.col(spec.key).isNotNull()).join(
-        table.select(spec.key), spec.key, "left_anti"
-    )
-    for fk, parent in PARENTS.get(spec.name, ()):
-        valid = valid.join(
-            t.get(parent.name).select(F.col(parent.key).alias(fk)), fk, "left_semi"
-        )
-    first = Window.partitionBy(spec.key).orderBy("seq")
-    new = valid.withColumn("_n", F.row_number().over(first)).where(F.col("_n") == 1)
-    cols = spec.column_names
-    return table.select(*cols).unionByName(
+    new = _numbered(_judged_inserts(t, spec, rows), spec.key).where(F.col("_n") == 1)
+    return t.get(spec.name).select(*spec.column_names).unionByName(
         new.select(*[F.col(c).cast(t_).alias(c) for c, t_ in spec.columns])
     )
 
 
+def rejected_inserts(t: Tables, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The rows that ``insert`` leaves out, with ``Reason``."""
+    judged = _judged_inserts(t, spec, rows)
+    later = _numbered(judged, spec.key).where(F.col("_n") > 1).drop("_n")
+    return judged.where(F.col("Reason").isNotNull()).unionByName(
+        later.withColumn("Reason", F.lit("duplicate_key"))
+    )
+
+
 def update(t: Tables, spec: TableSpec, changes: DataFrame) -> DataFrame:
-    """``spec``'s table with the last change per present key applied."""
+    """``spec``'s table with the last valid change per present key applied."""
     columns = UPDATABLE[spec.name]
     last = (
-        changes.where(F.col(spec.key).isNotNull())
+        changes.where(_broken_rule(spec, columns).isNull())
         .groupBy(spec.key)
         .agg(F.max_by(F.struct(*columns), "seq").alias("_new"))
     )
@@ -65,6 +107,16 @@ def update(t: Tables, spec: TableSpec, changes: DataFrame) -> DataFrame:
     )
 
 
+def rejected_updates(t: Tables, spec: TableSpec, changes: DataFrame) -> DataFrame:
+    """The changes that break a rule or name no present key, with ``Reason``."""
+    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present"))
+    reason = F.coalesce(
+        _broken_rule(spec, UPDATABLE[spec.name]), F.when(F.col("_present").isNull(), "unknown_key")
+    )
+    judged = changes.join(present, spec.key, "left").withColumn("Reason", reason)
+    return judged.where(F.col("Reason").isNotNull()).select(*changes.columns, "Reason")
+
+
 def delete(t: Tables, spec: TableSpec, keys: DataFrame) -> Tables:
     """All four tables after deleting ``keys`` (a column named like the key) from ``spec``."""
     gone = keys.where(F.col(spec.key).isNotNull()).select(spec.key).distinct()
@@ -106,8 +158,16 @@ def _sql_cols(spec: TableSpec) -> str:
     return ", ".join(f'"{c}"' for c in spec.column_names)
 
 
+def _rules_sql(spec: TableSpec, columns: Iterable[str]) -> list[str]:
+    rules = [f"{spec.key} IS NOT NULL"]
+    rules += [f"{c} IS NOT NULL" for c in columns if c.endswith("Name")]
+    rules += ["(Quantity >= 0 OR Quantity IS NULL)"] if "Quantity" in columns else []
+    return rules + [f"({c.column} IN {c.allowed} OR {c.column} IS NULL)" for c in spec.categories if c.column in columns]
+
+
 def insert_sql(spec: TableSpec, form: str) -> str:
-    conds = [f"{spec.key} IS NOT NULL", f"{spec.key} NOT IN (SELECT {spec.key} FROM {spec.name})"]
+    conds = _rules_sql(spec, spec.column_names)
+    conds.append(f"{spec.key} NOT IN (SELECT {spec.key} FROM {spec.name})")
     for fk, parent in PARENTS.get(spec.name, ()):
         conds.append(f"{fk} IN (SELECT {parent.key} FROM {parent.name})")
     cols = _sql_cols(spec)
@@ -129,7 +189,7 @@ def update_sql(spec: TableSpec, form: str) -> str:
     return (
         f"SELECT {sel} FROM {spec.name} t LEFT JOIN (SELECT {spec.key}, {picks} FROM ("
         f"SELECT *, row_number() OVER (PARTITION BY {spec.key} ORDER BY seq DESC) AS n "
-        f"FROM form_submissions WHERE form = '{form}' AND {spec.key} IS NOT NULL) WHERE n = 1"
+        f"FROM form_submissions WHERE form = '{form}' AND {' AND '.join(_rules_sql(spec, columns))}) WHERE n = 1"
         f") u ON t.{spec.key} = u.{spec.key}"
     )
 

@@ -9,6 +9,7 @@ for other values.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -126,6 +127,23 @@ def _change_input(spark: SparkSession, source: str, form: str):
     return loaded_tables(spark, source), changes.forms_of(read_form_log(spark, source), form)
 
 
+def rejected_edits(spark: SparkSession, source: str) -> DataFrame:
+    """Every add and update form that its table refuses, with the first reason."""
+    t, log = loaded_tables(spark, source), read_form_log(spark, source)
+    refused = [
+        judge(t, spec, changes.forms_of(log, form)).select("seq", "form", "Reason")
+        for judge, spec, form in (
+            (changes.rejected_inserts, PROVIDERS, "add_provider"),
+            (changes.rejected_inserts, RECEIVERS, "add_receiver"),
+            (changes.rejected_inserts, FOOD_LISTINGS, "add_listing"),
+            (changes.rejected_inserts, CLAIMS, "add_claim"),
+            (changes.rejected_updates, FOOD_LISTINGS, "update_listing"),
+            (changes.rejected_updates, CLAIMS, "update_claim"),
+        )
+    ]
+    return functools.reduce(DataFrame.unionByName, refused)
+
+
 def insert_listings(spark: SparkSession, source: str) -> DataFrame:
     t, rows = _change_input(spark, source, "add_listing")
     return changes.insert(t, FOOD_LISTINGS, rows)
