@@ -1,7 +1,9 @@
 """Near-equal embeddings, found with binary codes by iterative quantisation.
 
 Rotations are learned on a bounded sample so that the signs of a rotated vector
-make balanced bits that keep angles. Bits are dealt out to tables; two vectors
+make balanced bits that keep angles. They are learned around the mean, but signs
+are taken of the vectors themselves: taking off a direction that all share would
+widen the angles from which the number of tables follows. Bits are dealt out to tables; two vectors
 meet where all bits of one table agree, and their cosine is then computed from
 the original vectors in double precision. Each pair counts in the first table in
 which it meets, so links need not be collected to be counted once.
@@ -52,7 +54,7 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meets))
     sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"].combine_chunks()
     sample = sample.flatten().to_numpy().reshape(-1, max(size, 1)) if n else np.zeros((0, 1))
-    codes = _codes(*_rotations(sample, width * tables), width)
+    codes = _codes(_rotations(sample, width * tables), width)
     coded = classes.mapInArrow(codes, "id long, copies long, v array<double>, codes array<long>")
 
     placed = coded.select("*", F.posexplode("codes").alias("table", "code"))
@@ -78,14 +80,13 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
-def _rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndarray, np.ndarray]:
-    """(mean, matrix with ``bits`` columns) by iterative quantisation, repeated from other starts for more bits."""
+def _rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> np.ndarray:
+    """A matrix with ``bits`` columns by iterative quantisation, repeated from other starts for more bits."""
     size = sample.shape[1]
     if not len(sample):
-        return np.zeros(size), np.zeros((size, bits))
+        return np.zeros((size, bits))
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
-    mean = sample.mean(axis=0)
-    centred, random, out = sample - mean, np.random.default_rng(5), []
+    centred, random, out = sample - sample.mean(axis=0), np.random.default_rng(5), []
     for _ in range(-(-bits // size)):
         rotation = np.linalg.qr(random.normal(size=(size, size)))[0]
         for _ in range(rounds):  # the best codes for the rotation, then the best rotation for the codes
@@ -93,7 +94,7 @@ def _rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> tuple[np.ndar
             left, _, right = np.linalg.svd(centred.T @ signs)
             rotation = left @ right
         out.append(rotation)
-    return mean, np.concatenate(out, axis=1)[:, :bits]
+    return np.concatenate(out, axis=1)[:, :bits]
 
 
 def _unit(batch: pa.RecordBatch) -> np.ndarray:
@@ -102,10 +103,10 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _codes(mean: np.ndarray, rotations: np.ndarray, width: int) -> Callable:
+def _codes(rotations: np.ndarray, width: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (b for b in batches if b.num_rows):
-            bits = ((_unit(batch) - mean) @ rotations > 0).reshape(batch.num_rows, -1, width)
+            bits = (_unit(batch) @ rotations > 0).reshape(batch.num_rows, -1, width)
             codes = bits @ (1 << np.arange(width))
             offsets = pa.array(np.arange(batch.num_rows + 1) * codes.shape[1], pa.int32())
             lists = pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))

@@ -104,6 +104,19 @@ def test_embedding_links_against_all_pairs(spark, monkeypatch):
     assert embedding_links.embedding_links(df.limit(0)).count() == 0
 
 
+def test_embedding_links_of_vectors_that_share_a_direction(spark):
+    rnd = np.random.default_rng(6)
+    own, other = (x / np.linalg.norm(x, axis=1, keepdims=True) for x in rnd.normal(size=(2, 1000, 64)))
+    vectors = np.concatenate([own, own + 0.65 * other]) * 0.19**0.5
+    vectors[1000:] /= np.linalg.norm(vectors[1000:], axis=1, keepdims=True) / 0.19**0.5
+    vectors += 0.9 * np.eye(64)[0]
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum() - len(unit)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = sum(r.n_links for r in embedding_links.embedding_links(df).collect())
+    assert links > 1000 and 0.95 * links <= found <= links
+
+
 def test_chats_become_legal_at_least_cost(spark):
     rnd = random.Random(3)
     roles = ["system", "user", "assistant", "user", "assistant", "tool", None]
