@@ -13,8 +13,11 @@ tables are enough for ``RECALL`` of the pairs right at the limit; closer pairs
 are found more surely. Both follow from the number of vectors. Equal vectors are
 one class from the start. Crowded buckets are compared block by block in many tasks.
 
-Odd input: vectors that are null, zero, of another length than most, or hold null,
-infinite or NaN components link with nothing. Missing ids count as last.
+Vectors of each length have their own rotations and tables and link among
+themselves. Where a length has few vectors, all of them meet in one bucket.
+
+Odd input: vectors that are null, zero, or hold null, infinite or NaN components
+link with nothing. Missing ids count as last.
 """
 
 from __future__ import annotations
@@ -41,31 +44,25 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     ship_package(spark)
     rows = vectors.select(F.coalesce(F.col("vec_id").cast("long"), F.lit(LAST)).alias("id"), F.col("embedding").cast("array<double>").alias("v"))
     usable = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))) & F.exists("v", lambda x: x != 0)
-    sizes = rows.where(usable).groupBy(F.size("v").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    size = sizes.n if sizes else 0
-    rows = rows.withColumn("v", F.when(usable & (F.size("v") == size), F.col("v")))
+    rows = rows.withColumn("v", F.when(usable, F.col("v")))
     path = fresh_path(spark, "vectors")
     rows.where("v is not null").groupBy("v").agg(F.min("id").alias("id"), F.count("*").alias("copies")).write.parquet(path)
     classes = spark.read.parquet(path)
 
-    n = classes.count()
-    width = max(round(math.log2(max(n, 2) / CROWD)), 4)
-    meets = (1 - math.acos(similarity) / math.pi) ** width
-    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meets))
-    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"].combine_chunks()
-    sample = sample.flatten().to_numpy().reshape(-1, max(size, 1)) if n else np.zeros((0, 1))
-    codes = _codes(_rotations(sample, width * tables), width)
-    coded = classes.mapInArrow(codes, "id long, copies long, v array<double>, codes array<long>")
+    plans = {}
+    for size, n in classes.groupBy(F.size("v")).count().collect():
+        plans[size] = _plan(classes.where(F.size("v") == size), size, n, similarity)
+    coded = classes.mapInArrow(_codes(plans), "id long, copies long, v array<double>, size int, codes array<long>")
 
     placed = coded.select("*", F.posexplode("codes").alias("table", "code"))
-    crowded = placed.groupBy("table", "code").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
-    blocks = crowded.select("table", "code", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
-    placed = placed.join(blocks, ["table", "code"], "left").fillna(1, "blocks")
+    crowded = placed.groupBy("size", "table", "code").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK)
+    blocks = crowded.select("size", "table", "code", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    placed = placed.join(blocks, ["size", "table", "code"], "left").fillna(1, "blocks")
     placed = placed.withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int"))
     placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    group = [F.col("table"), F.col("code"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
+    group = [F.col("size"), F.col("table"), F.col("code"), F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")]
     placed = placed.select(*group, "own", "id", "copies", "v", "codes")
-    keys = ["table", "code", "low", "high"]
+    keys = ["size", "table", "code", "low", "high"]
     links = placed.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_links(similarity), "id long, links long, root long")
     path = fresh_path(spark, "links")
     links.write.parquet(path)
@@ -80,11 +77,20 @@ def embedding_links(vectors: DataFrame, similarity: float = 0.95) -> DataFrame:
     return out.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
 
 
+def _plan(classes: DataFrame, size: int, n: int, similarity: float) -> tuple[np.ndarray, int]:
+    """(rotations, bits in a table) for the ``n`` vectors of one length."""
+    if n <= CROWD * CROWD:
+        return np.zeros((size, 1)), 1
+    width = max(round(math.log2(n / CROWD)), 4)
+    meets = (1 - math.acos(similarity) / math.pi) ** width
+    tables = math.ceil(math.log(1 - RECALL) / math.log(1 - meets))
+    sample = classes.orderBy(F.xxhash64("id"), "id").limit(SAMPLE).select("v").toArrow()["v"].combine_chunks()
+    return _rotations(sample.flatten().to_numpy().reshape(-1, size), width * tables), width
+
+
 def _rotations(sample: np.ndarray, bits: int, rounds: int = 30) -> np.ndarray:
     """A matrix with ``bits`` columns by iterative quantisation, repeated from other starts for more bits."""
     size = sample.shape[1]
-    if not len(sample):
-        return np.zeros((size, bits))
     sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
     centred, random, out = sample - sample.mean(axis=0), np.random.default_rng(5), []
     for _ in range(-(-bits // size)):
@@ -103,14 +109,19 @@ def _unit(batch: pa.RecordBatch) -> np.ndarray:
     return v / np.linalg.norm(v, axis=1, keepdims=True)
 
 
-def _codes(rotations: np.ndarray, width: int) -> Callable:
+def _codes(plans: dict[int, tuple[np.ndarray, int]]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (b for b in batches if b.num_rows):
-            bits = (_unit(batch) @ rotations > 0).reshape(batch.num_rows, -1, width)
-            codes = bits @ (1 << np.arange(width))
-            offsets = pa.array(np.arange(batch.num_rows + 1) * codes.shape[1], pa.int32())
-            lists = pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))
-            yield pa.RecordBatch.from_arrays([batch["id"], batch["copies"], batch["v"], lists], ["id", "copies", "v", "codes"])
+        for whole in batches:
+            sizes = np.diff(whole["v"].offsets.to_numpy())
+            for size in np.unique(sizes):
+                batch = whole.take(pa.array(np.flatnonzero(sizes == size)))
+                rotations, width = plans[int(size)]
+                bits = (_unit(batch) @ rotations > 0).reshape(batch.num_rows, -1, width)
+                codes = bits @ (1 << np.arange(width))
+                offsets = pa.array(np.arange(batch.num_rows + 1) * codes.shape[1], pa.int32())
+                lists = pa.ListArray.from_arrays(offsets, pa.array(codes.ravel()))
+                columns = [batch["id"], batch["copies"], batch["v"], pa.array(np.full(batch.num_rows, size, np.int32)), lists]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "copies", "v", "size", "codes"])
 
     return run
 
@@ -145,7 +156,7 @@ def _links(similarity: float) -> Callable:
         held: list[pa.RecordBatch] = []  # the last group so far; it may go on
         for batch in (b for b in batches if b.num_rows):
             table = pa.Table.from_batches([*held, batch]).combine_chunks().to_batches()[0]
-            keys = np.stack([table[c].to_numpy() for c in ("table", "code", "low", "high")])
+            keys = np.stack([table[c].to_numpy() for c in ("size", "table", "code", "low", "high")])
             cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), table.num_rows]
             held = [table.slice(cuts[-2])]
             yield from filter(None, (compare(table.slice(a, b - a)) for a, b in zip(cuts, cuts[1:-1]) if b - a > 1))

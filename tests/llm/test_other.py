@@ -117,6 +117,21 @@ def test_embedding_links_of_vectors_that_share_a_direction(spark):
     assert links > 1000 and 0.95 * links <= found <= links
 
 
+def test_embedding_links_within_each_length(spark):
+    rnd = np.random.default_rng(8)
+    vectors = []
+    for size, n in ((16, 400), (24, 300), (8, 3)):
+        first = rnd.normal(size=(n, size))
+        vectors += [*first, *(first + 0.01), first[0]]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in embedding_links.embedding_links(df).collect()}
+    start = 0
+    for n in (400, 300, 3):
+        assert all(got[start + n + i].component_id == got[start + i].component_id for i in range(n))
+        assert got[start + 2 * n].component_id == got[start].component_id >= start
+        start += 2 * n + 1
+
+
 def test_chats_become_legal_at_least_cost(spark):
     rnd = random.Random(3)
     roles = ["system", "user", "assistant", "user", "assistant", "tool", None]
