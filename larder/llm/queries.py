@@ -20,6 +20,7 @@ from larder.llm import (
     near_duplicates,
     packing,
     passages,
+    periodic_runs,
     quality,
     token_counts,
     token_files,
@@ -57,8 +58,28 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many words repeat earlier passages, and a digest of the words kept."""
     kept = passages.without_repeats(_table(spark, folder, "documents").select("doc_id", "text"))
-    words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2(_spaced("text"), 256).alias("kept_sha256"))
+
+
+def _spaced(text: str) -> F.Column:
+    """The words of a text with single spaces between them."""
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\x20\x09-\x0D]+", " "))
+
+
+def repeating_documents(docs: DataFrame) -> DataFrame:
+    """Per document, its runs of repeated words, the run with most copies, and digests of all runs and of the words kept."""
+    found = periodic_runs.without_runs(docs.select("doc_id", "text")).withColumn("top", F.expr(MOST_COPIES))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    return found.select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), "top.start", "top.length", "top.period",
+        F.expr("1000 * top.length div top.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2(_spaced("text"), 256).alias("collapsed_sha256"),
+    )
+
+
+#: Of a document's runs, by start and period, the first with the most copies; fractions are compared multiplied out.
+MOST_COPIES = """reduce(runs, get(runs, 0), (top, r) ->
+    IF(r.length * top.period > top.length * r.period, r, top))"""
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -104,6 +104,12 @@ class WordTable:
         """The document (row of the slice) of each word."""
         return np.repeat(np.arange(len(self.first) - 1), self.counts())
 
+    def joined(self, document: int, kept: np.ndarray) -> str:
+        """The document's words that ``kept`` marks, with single spaces between them."""
+        a, b = self.first[document], self.first[document + 1]
+        at = np.flatnonzero(kept[a:b]) + a
+        return b" ".join(self.data[s:e].tobytes() for s, e in zip(self.starts[at], self.ends[at])).decode("utf-8", "replace")
+
     def whole(self, n: int) -> np.ndarray:
         """Whether the ``n`` words from each word on belong to one document."""
         left = np.repeat(self.first[1:], self.counts()) - np.arange(len(self.starts))
