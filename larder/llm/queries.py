@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from larder.llm import (
@@ -22,6 +22,7 @@ from larder.llm import (
     passages,
     periodic_runs,
     quality,
+    source_mix,
     token_counts,
     token_files,
     toxicity,
@@ -100,6 +101,19 @@ def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many of its words a mix of all sources takes, repeats counted, and its source's target."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "source")
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place % len(SOURCE_WEIGHTS) + 1).cast("int"))
+    mix = source_mix.with_copies(docs, docs.select("source").distinct().select("source", weight.alias("weight")))
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+#: Weights of the sources in order of their names, over and over.
+SOURCE_WEIGHTS = (5, 2, 1)
+
+
 def _learnable(labels: DataFrame, folds: int, held_out: int) -> DataFrame:
     return labels.where(~_held_out(folds, held_out))
 
