@@ -8,7 +8,11 @@ environment variable TOKENIZER_DIR names.
 
 from __future__ import annotations
 
+import hashlib
 import os
+from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,6 +30,7 @@ from larder.llm import (
     token_counts,
     token_files,
     toxicity,
+    turn_repair,
 )
 from larder.session import fresh_path
 
@@ -147,3 +152,38 @@ def formatted_chats(spark: SparkSession, folder: str) -> DataFrame:
 def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Per vector, how many others are near-equal, and its group of near-equal vectors."""
     return embedding_links.embedding_links(_table(spark, folder, "embeddings"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Per ``conv_id`` of ``conversations``, the faults of its ``turns``, the cheapest repair and a digest of its outcome."""
+    edited = turn_repair.repaired_turns(turns)
+    is_blank, copies = F.col("fault") == "blank", F.col("copies")
+    counts = edited.groupBy("conv_id").agg(
+        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
+        F.sum(F.when(is_blank, copies)).alias("blank"),
+        F.sum(F.when(F.col("fault") == "duplicate", copies).when(is_blank, 0).otherwise(copies - 1)).alias("duplicate"),
+        F.count_if(F.col("fault") == "truncated").alias("truncated"),
+        F.sum("illegal").alias("illegal"),
+        F.sum("cost").alias("cost"),
+    )
+    ordered = edited.select("conv_id", "place", "edit", "repaired").repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    digests = turn_repair.in_arrow(ordered, _conversation_digests, "audit string, repaired_sha256 string")
+    found = turn_repair.matched(counts, digests, ["conv_id"]).withColumnRenamed("conv_id", "_id")
+    out = conversations.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
+    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return out.select("conv_id", *numbers, "audit", "repaired_sha256").fillna(0, numbers).fillna({"audit": "", "repaired_sha256": NO_TEXT})
+
+
+NO_TEXT = hashlib.sha256().hexdigest()
+
+
+def _conversation_digests(rows: Iterator[dict]) -> Iterator[dict]:
+    """The edits of each conversation in order, and a hash of its repaired turns, fed one by one."""
+    for conversation, turns in groupby(rows, itemgetter("conv_id")):
+        audit, text, between = [], hashlib.sha256(), b""
+        for turn in turns:
+            audit.append(turn["edit"])
+            for part in turn["repaired"]:
+                text.update(between + f"{part['role']}:{part['text']}".encode())
+                between = b"\n"
+        yield {"conv_id": conversation, "audit": "".join(audit), "repaired_sha256": text.hexdigest()}

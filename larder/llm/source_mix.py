@@ -44,8 +44,11 @@ def with_copies(docs: DataFrame, weights: DataFrame, most: int = MOST) -> DataFr
     source. Columns of ``docs`` by the added names give way.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    docs = docs.drop(*ADDED).withColumn("size", size).withColumn("_document", F.xxhash64("doc_id", "text"))
-    sizes = _stored(docs.select("source", "size", "_document"), "document-sizes")
+    docs = docs.drop(*ADDED)
+    columns = docs.columns
+    row = F.struct(*columns).alias("row")  # keeps names of its own apart from those used here
+    docs = docs.select(row, "source", size.alias("size"), F.xxhash64("doc_id", "text").alias("document"))
+    sizes = _stored(docs.select("source", "size", "document"), "document-sizes")
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     sources = _stored(_with_targets(_beside(sources, weights.select("source", "weight")), most), "source-targets")
 
@@ -60,7 +63,7 @@ def with_copies(docs: DataFrame, weights: DataFrame, most: int = MOST) -> DataFr
 
     copies = (F.floor("rate") + _extra(F.col("seed"))).cast("long")
     taken = _beside(docs, sources).withColumn("copies", F.coalesce(copies, F.lit(0)))
-    return taken.drop("_document", "weight", "rate", "seed")
+    return taken.select(*(F.col("row")[c].alias(c) for c in columns), *ADDED)
 
 
 def _stored(rows: DataFrame, name: str) -> DataFrame:
@@ -99,5 +102,5 @@ def _with_targets(sources: DataFrame, most: int) -> DataFrame:
 
 def _extra(seed: Column) -> Column:
     """1 with the probability of the rate's fraction, by a hash of the document and the seed, else 0."""
-    draw = F.shiftrightunsigned(F.xxhash64("_document", seed.cast("int")), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64("document", seed.cast("int")), 11) / F.lit(float(1 << 53))
     return (draw < F.col("rate") % 1).cast("int")
