@@ -156,34 +156,33 @@ def linked_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Per ``conv_id`` of ``conversations``, the faults of its ``turns``, the cheapest repair and a digest of its outcome."""
-    edited = turn_repair.repaired_turns(turns)
-    is_blank, copies = F.col("fault") == "blank", F.col("copies")
-    counts = edited.groupBy("conv_id").agg(
-        (F.max("turn") - F.min("turn") + 1 - F.count_distinct("turn")).alias("gaps"),
-        F.sum(F.when(is_blank, copies)).alias("blank"),
-        F.sum(F.when(F.col("fault") == "duplicate", copies).when(is_blank, 0).otherwise(copies - 1)).alias("duplicate"),
-        F.count_if(F.col("fault") == "truncated").alias("truncated"),
-        F.sum("illegal").alias("illegal"),
-        F.sum("cost").alias("cost"),
+    ordered = turn_repair.repaired_turns(turns).repartition("conv_id").sortWithinPartitions("conv_id", "place")
+    columns = ", ".join(f"{c} long" for c in CONVERSATION_COUNTS)
+    found = turn_repair.in_arrow(ordered, _conversation_reports, f"{columns}, audit string, repaired_sha256 string")
+    known = conversations.select("conv_id").distinct().join(
+        found.withColumnRenamed("conv_id", "_id"), F.col("conv_id").eqNullSafe(F.col("_id")), "left"
     )
-    ordered = edited.select("conv_id", "place", "edit", "repaired").repartition("conv_id").sortWithinPartitions("conv_id", "place")
-    digests = turn_repair.in_arrow(ordered, _conversation_digests, "audit string, repaired_sha256 string")
-    found = turn_repair.matched(counts, digests, ["conv_id"]).withColumnRenamed("conv_id", "_id")
-    out = conversations.select("conv_id").distinct().join(found, F.col("conv_id").eqNullSafe(F.col("_id")), "left")
-    numbers = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
-    return out.select("conv_id", *numbers, "audit", "repaired_sha256").fillna(0, numbers).fillna({"audit": "", "repaired_sha256": NO_TEXT})
+    return known.drop("_id").fillna(0, CONVERSATION_COUNTS).fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
 
 
-NO_TEXT = hashlib.sha256().hexdigest()
+CONVERSATION_COUNTS = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
 
 
-def _conversation_digests(rows: Iterator[dict]) -> Iterator[dict]:
-    """The edits of each conversation in order, and a hash of its repaired turns, fed one by one."""
+def _conversation_reports(rows: Iterator[dict]) -> Iterator[dict]:
+    """Counts and edits of each conversation in order, and a hash of its repaired turns, fed one by one."""
     for conversation, turns in groupby(rows, itemgetter("conv_id")):
-        audit, text, between = [], hashlib.sha256(), b""
+        out, edits, text, between, number = dict.fromkeys(CONVERSATION_COUNTS, 0), [], hashlib.sha256(), b"", None
         for turn in turns:
-            audit.append(turn["edit"])
+            if turn["turn"] is not None:
+                out["gaps"] += 0 if number in (None, turn["turn"]) else turn["turn"] - number - 1
+                number = turn["turn"]
+            out["illegal"] += turn["illegal"]
+            out["cost"] += turn["cost"]
+            if turn["fault"]:
+                out[turn["fault"]] += 1
+            out["blank" if turn["fault"] == "blank" else "duplicate"] += turn["copies"] - 1
+            edits.append(turn["edit"])
             for part in turn["repaired"]:
                 text.update(between + f"{part['role']}:{part['text']}".encode())
                 between = b"\n"
-        yield {"conv_id": conversation, "audit": "".join(audit), "repaired_sha256": text.hexdigest()}
+        yield {"conv_id": conversation, **out, "audit": "".join(edits), "repaired_sha256": text.hexdigest()}

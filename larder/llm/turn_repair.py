@@ -39,7 +39,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from larder.session import ship_package
+from larder.session import fresh_path, ship_package
 
 BLOCK = 1000
 REROLE, DELETE, INSERT, TRUNCATED = 1, 2, 5, 5
@@ -67,7 +67,10 @@ def repaired_turns(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     turns = turns.withColumn("same", F.unhex(F.md5(F.concat_ws("\0", "role", "text"))))
     turns = turns.groupBy(key).agg(F.first("role").alias("role"), F.first("text").alias("text"), F.count("*").alias("copies"))
 
-    marked = _marked(turns).withColumn("block", F.expr(f"place div {block}"))
+    # Read three times below, so it is stored: letters and marks only, a few bytes a turn.
+    path = fresh_path(turns.sparkSession, "marked-turns")
+    _marked(turns).withColumn("block", F.expr(f"place div {block}")).write.parquet(path)
+    marked = turns.sparkSession.read.parquet(path)
     letters = marked.select("conv_id", "block", "place", "symbol", "copies").repartition("conv_id", "block")
     letters = letters.sortWithinPartitions("conv_id", "block", "place")
     paths = in_arrow(letters, _across_blocks, "block long, costs array<int>, ranks array<int>")
