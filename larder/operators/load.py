@@ -23,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -276,6 +277,35 @@ def rejects_summary(rejects: DataFrame) -> DataFrame:
     )
 
 
+class StagedTables:
+    """The four loaded tables, each loaded and checkpointed when it is first asked for.
+
+    For jobs that read some of the tables many times. Children are loaded on stored parents.
+    """
+
+    def __init__(self, feeds: Feeds):
+        self.feeds = feeds
+
+    @cached_property
+    def providers(self) -> DataFrame:
+        return load_providers(self.feeds.providers).checkpoint()
+
+    @cached_property
+    def receivers(self) -> DataFrame:
+        return load_receivers(self.feeds.receivers).checkpoint()
+
+    @cached_property
+    def food_listings(self) -> DataFrame:
+        return load_food_listings(self.feeds.food_listings, self.providers).checkpoint()
+
+    @cached_property
+    def claims(self) -> DataFrame:
+        return load_claims(self.feeds.claims, self.food_listings, self.receivers).checkpoint()
+
+    def get(self, name: str) -> DataFrame:
+        return getattr(self, name)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the loads, used to test them. The CTEs define the
 # loaded tables providers, receivers, food_listings and claims over the feeds.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS
 from larder.operators import (
-    approx, changes, checks, dashboard, insights, load, network, reports, submissions,
+    approx, changes, checks, comparison, dashboard, insights, load, network, reports, submissions,
 )
 from larder.operators.load import Tables
 from larder.plans import refresh
@@ -451,14 +451,11 @@ def claim_network_components(spark: SparkSession, source: str) -> DataFrame:
 def applied_submissions(spark: SparkSession, source: str) -> submissions.Applied:
     """The form log of ``source`` applied to the tables loaded from its feeds.
 
-    Each loaded table is checkpointed as soon as it is built (children on the
-    staged parents), so the replay's passes read stored rows.
+    Only the tables that a report asks for are loaded, staged and changed.
     """
     shared_dir(spark)
-    tables = load.load_tables(read_feeds(spark, source), stage=lambda df: df.checkpoint())
-    return submissions.apply_submissions(
-        spark, tables, read_form_log(spark, source), materialize=False
-    )
+    tables = load.StagedTables(read_feeds(spark, source))
+    return submissions.apply_submissions(spark, tables, read_form_log(spark, source), materialize=False)
 
 
 def apply_submissions(spark: SparkSession, source: str) -> DataFrame:
@@ -470,19 +467,19 @@ def apply_submissions(spark: SparkSession, source: str) -> DataFrame:
 
 
 def providers_after_submissions(spark: SparkSession, source: str) -> DataFrame:
-    return applied_submissions(spark, source).tables.providers
+    return applied_submissions(spark, source).providers.table
 
 
 def receivers_after_submissions(spark: SparkSession, source: str) -> DataFrame:
-    return applied_submissions(spark, source).tables.receivers
+    return applied_submissions(spark, source).receivers.table
 
 
 def listings_after_submissions(spark: SparkSession, source: str) -> DataFrame:
-    return applied_submissions(spark, source).tables.food_listings
+    return applied_submissions(spark, source).food_listings.table
 
 
 def claims_after_submissions(spark: SparkSession, source: str) -> DataFrame:
-    return applied_submissions(spark, source).tables.claims
+    return applied_submissions(spark, source).claims.table
 
 
 def claim_status_transitions(spark: SparkSession, source: str) -> DataFrame:
@@ -491,3 +488,16 @@ def claim_status_transitions(spark: SparkSession, source: str) -> DataFrame:
 
 def listing_update_history(spark: SparkSession, source: str) -> DataFrame:
     return submissions.listing_update_history(applied_submissions(spark, source))
+
+
+def claim_history(spark: SparkSession, source: str) -> DataFrame:
+    """Write every version of every claim as a table and read it back."""
+    path = fresh_path(spark, "claim_history")
+    write_table(submissions.claim_history(applied_submissions(spark, source)), path)
+    return spark.read.parquet(path)
+
+
+def rebuild_impact(spark: SparkSession, source: str) -> DataFrame:
+    """What a rebuild from the feeds would undo of the changes made by forms."""
+    applied = applied_submissions(spark, source)
+    return comparison.differences(applied.tables, applied.before)
