@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from larder.session import fresh_path
 
+#: A node with more than this share of all links is a hub. So there are at most twice
+#: ``1 / HUB_SHARE`` hubs, however large the graph: their minima can always be broadcast.
+HUB_SHARE = 0.001
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node, component`` for every end of a link; a component is named by its least node.
@@ -16,7 +20,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     its least neighbour, then its smaller ones. Both keep components connected,
     and the number of steps grows with the logarithm of the longest path, not
     with the path. Each round is written to the shared folder, which keeps plans
-    short, survives lost executors and lets joins on a hub's many links be split.
+    short and survives lost executors. A hub's links stay where they are and its
+    minimum is sent to them; only the links of other nodes are shuffled by node.
     Links with a null end and links from a node to itself are ignored.
     """
     spark, (a, b) = links.sparkSession, links.columns
@@ -30,17 +35,29 @@ def connected_components(links: DataFrame) -> DataFrame:
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if now == state:
             return edges
-        state, edges = now, _small_star(_large_star(edges))
+        state, most = now, now[0] * HUB_SHARE
+        edges = _small_star(_large_star(edges, most), most)
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, most: float) -> DataFrame:
     both = edges.union(edges.select("component", "node")).toDF("node", "other")
-    least = both.groupBy("node").agg(F.min("other").alias("least"))
-    larger = both.join(least, "node").where("other > node")
+    larger = with_least(both, most).where("other > node")
     return larger.select(F.col("other").alias("node"), F.least("node", "least").alias("component"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
-    least = edges.groupBy("node").agg(F.min("component").alias("least"))
-    moved = edges.join(least, "node").where("component > least")
-    return moved.select(F.col("component").alias("node"), F.col("least").alias("component")).union(least)
+def _small_star(edges: DataFrame, most: float) -> DataFrame:
+    found = with_least(edges.toDF("node", "other"), most)
+    # Each smaller neighbour moves to the least one, and the node itself does so once.
+    moved = found.where("other > least").select(F.col("other").alias("node"), F.col("least").alias("component"))
+    return moved.union(found.where("other = least").select("node", "least"))
+
+
+def with_least(links: DataFrame, most: float) -> DataFrame:
+    """``node, other, least``: each link with the least ``other`` of its node.
+
+    Nodes with more than ``most`` links are met where their links lie.
+    """
+    least = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
+    hubs = F.broadcast(least.where(F.col("n") > most).drop("n"))
+    rest = links.join(hubs, "node", "left_anti").join(least.where(F.col("n") <= most).drop("n"), "node")
+    return links.join(hubs, "node").unionByName(rest)
