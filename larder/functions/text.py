@@ -32,6 +32,17 @@ def squash_ws(col: Column | str) -> Column:
     return F.regexp_replace(strip_ws(col), INNER_SPACE_PATTERN, " ")
 
 
+def fold_case(col: Column) -> Column:
+    """Text for comparison without regard to case: 'STRASSE' and 'Straße' are equal, accents count.
+
+    Full Unicode case folding but for Cherokee, which becomes lower case.
+    """
+    # Upper case joins letters that share it; only the dotless i must stay apart from i. The step
+    # between also keeps the optimizer from taking lower(upper(x)) for lower(x).
+    upper = F.translate(F.upper(F.translate(col, "\u0131", "\ue000")), "\ue000", "\u0131")
+    return F.translate(F.lower(upper), "\u03c2", "\u03c3")
+
+
 def normalize_category(col: Column | str, category: Category) -> Column:
     """Trimmed value when it is exactly an allowed value, else the default (null too)."""
     v = strip_ws(col)

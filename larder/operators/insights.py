@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.clock import MICROS_PER_MINUTE, micros
-from larder.functions.text import INNER_SPACE_PATTERN, TRIM_PATTERN, contact_key, squash_ws
+from larder.functions.text import INNER_SPACE_PATTERN, TRIM_PATTERN, contact_key, fold_case, squash_ws
 from larder.operators.load import Tables
 from larder.operators.reports import AS_OF_SQL, as_of_or_latest_claim_day, n, qty
 
@@ -629,8 +629,8 @@ def duplicate_provider_names(t: Tables) -> DataFrame:
     merges them map-side before the shuffle.
     """
     keyed = t.providers.select(
-        F.lower(squash_ws("Name")).alias("Name_Key"),
-        F.lower(squash_ws("City")).alias("City_Key"),
+        fold_case(squash_ws("Name")).alias("Name_Key"),
+        fold_case(squash_ws("City")).alias("City_Key"),
         "Provider_ID",
     )
     return (
@@ -648,6 +648,10 @@ def _sql_squash(col: str) -> str:
     return f"regexp_replace({_sql_trim(col)}, '{INNER_SPACE_PATTERN}', ' ', 'g')"
 
 
+def folded_sql(col: str) -> str:
+    return f"replace(lower({_sql_squash(col)}), 'ß', 'ss')"
+
+
 SHARED_CONTACTS_SQL = f"""
 WITH u AS (
   SELECT lower({_sql_trim("Contact")}) AS k, 1 AS p, 0 AS r FROM providers
@@ -656,6 +660,6 @@ SELECT k AS Contact, CAST(sum(p) AS BIGINT) AS Providers, CAST(sum(r) AS BIGINT)
 FROM u WHERE k IS NOT NULL AND k NOT IN ('', 'na') GROUP BY k HAVING count(*) >= 2"""
 
 DUPLICATE_PROVIDER_NAMES_SQL = f"""
-SELECT lower({_sql_squash("Name")}) AS Name_Key, lower({_sql_squash("City")}) AS City_Key,
+SELECT {folded_sql("Name")} AS Name_Key, {folded_sql("City")} AS City_Key,
        count(*) AS Providers, list_sort(list(Provider_ID)) AS Provider_IDs
 FROM providers GROUP BY 1, 2 HAVING count(*) >= 2"""

@@ -201,15 +201,6 @@ def load_claims(feed: DataFrame, listings: DataFrame, receivers: DataFrame) -> D
     return kept_rows(screen_claims(feed, listings, receivers), CLAIMS)
 
 
-def latest_claim_day(claims_feed: DataFrame) -> DataFrame:
-    """One row, ``Day``: the calendar day of the latest parseable claim time in the feed.
-
-    Replaying a historical feed, this stands for "today". One scan with a
-    partial max per task; no shuffle of rows.
-    """
-    return claims_feed.agg(F.max(F.to_date(parse_claim_time(F.col("Timestamp")))).alias("Day"))
-
-
 def load_tables(
     feeds: Feeds, stage: Callable[[DataFrame], DataFrame] | None = None
 ) -> Tables:
@@ -371,7 +362,6 @@ _SQL_TIME = (
 )
 
 CLAIM_TIME_SQL = _SQL_TIME
-LATEST_CLAIM_DAY_SQL = f"(SELECT max(CAST({_SQL_TIME} AS DATE)) FROM claims_data)"
 
 LOADED_TABLES_SQL = f"""WITH
 providers AS (

@@ -9,19 +9,21 @@ for other values.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS
 from larder.operators import (
-    approx, changes, checks, comparison, dashboard, insights, load, network, reports, submissions,
+    approx, changes, checks, comparison, dashboard, insights, load, network, parties, reports, submissions,
 )
 from larder.operators.load import Tables
 from larder.plans import refresh
 from larder.session import fresh_path, shared_dir
-from larder.sources.feeds import read_feeds, read_form_log
+from larder.sources.feeds import feed_path, read_feeds, read_form_log
 from larder.sources.tables import write_table, write_tables
 
 
@@ -30,11 +32,6 @@ def loaded_tables(spark: SparkSession, source: str) -> Tables:
     return load.load_tables(read_feeds(spark, source))
 
 
-def feed_today(spark: SparkSession, source: str):
-    """Default ``as_of``: the latest claim day in the claims feed (one scalar)."""
-    return load.latest_claim_day(read_feeds(spark, source).claims).first()["Day"]
-
-
 # -- loads and audits --------------------------------------------------------
 
 
@@ -252,8 +249,8 @@ def donated_per_provider(spark: SparkSession, source: str) -> DataFrame:
     return reports.donated_per_provider(loaded_tables(spark, source))
 
 
-def expiring_listings(spark: SparkSession, source: str) -> DataFrame:
-    return reports.expiring_listings(loaded_tables(spark, source), feed_today(spark, source))
+def expiring_listings(spark: SparkSession, source: str, as_of: dt.date | str | None = None, days: int = 7) -> DataFrame:
+    return reports.expiring_listings(loaded_tables(spark, source), as_of, days)
 
 
 def provider_conversion(spark: SparkSession, source: str) -> DataFrame:
@@ -264,8 +261,8 @@ def completed_claims_per_city(spark: SparkSession, source: str) -> DataFrame:
     return reports.completed_claims_per_city(loaded_tables(spark, source))
 
 
-def daily_claims(spark: SparkSession, source: str) -> DataFrame:
-    return reports.daily_claims(loaded_tables(spark, source), feed_today(spark, source))
+def daily_claims(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return reports.daily_claims(loaded_tables(spark, source), as_of)
 
 
 def unclaimed_listings(spark: SparkSession, source: str) -> DataFrame:
@@ -327,12 +324,12 @@ def default_city(spark: SparkSession, source: str) -> DataFrame:
 # -- analytics ---------------------------------------------------------------
 
 
-def expiring_unclaimed_listings(spark: SparkSession, source: str) -> DataFrame:
-    return insights.expiring_unclaimed_listings(loaded_tables(spark, source), feed_today(spark, source))
+def expiring_unclaimed_listings(spark: SparkSession, source: str, as_of: dt.date | str | None = None, days: int = 7) -> DataFrame:
+    return insights.expiring_unclaimed_listings(loaded_tables(spark, source), as_of, days)
 
 
-def expired_unclaimed_by_provider(spark: SparkSession, source: str) -> DataFrame:
-    return insights.expired_unclaimed_by_provider(loaded_tables(spark, source), feed_today(spark, source))
+def expired_unclaimed_by_provider(spark: SparkSession, source: str, as_of: dt.date | str | None = None) -> DataFrame:
+    return insights.expired_unclaimed_by_provider(loaded_tables(spark, source), as_of)
 
 
 def provider_scorecard(spark: SparkSession, source: str) -> DataFrame:
@@ -399,6 +396,38 @@ def receiver_claim_sessions(spark: SparkSession, source: str) -> DataFrame:
     return insights.receiver_claim_sessions(loaded_tables(spark, source))
 
 
+def recommend_receivers(
+    spark: SparkSession, source: str, as_of: dt.date | str | None = None, days: int = 7, k: int = 3
+) -> DataFrame:
+    return parties.recommend_receivers(loaded_tables(spark, source), as_of, days, k)
+
+
+def merge_duplicate_providers(spark: SparkSession, source: str) -> DataFrame:
+    """Write providers merged into one per business, and the listings under surviving providers."""
+    t, dest = loaded_tables(spark, source), fresh_path(spark, "merged-providers")
+    merged = parties.merged_provider_keys(t.providers)
+    write_table(parties.with_surviving_providers(t.food_listings, merged), f"{dest}/food_listings")
+    listings = spark.read.parquet(f"{dest}/food_listings")
+    write_table(parties.merge_duplicate_providers(t.providers, listings, merged), f"{dest}/providers")
+    return spark.read.parquet(f"{dest}/providers")
+
+
+def apply_profile_edits(spark: SparkSession, source: str) -> DataFrame:
+    """Write both tables after the log of corrections, and the edits refused; report every profile."""
+    t, dest = loaded_tables(spark, source), fresh_path(spark, "profiles")
+    judged = parties.judged_profile_edits(spark.read.parquet(feed_path(source, "profile_edits")))
+    write_table(judged.where("Reason IS NOT NULL"), f"{dest}/rejected_edits")
+    out = None
+    for spec in (PROVIDERS, RECEIVERS):
+        write_table(parties.edited_profiles(t.get(spec.name), spec, judged), f"{dest}/{spec.name}")
+        part = spark.read.parquet(f"{dest}/{spec.name}").withColumnRenamed(spec.key, "Key_Value")
+        part = part.withColumn("Table_Name", F.lit(spec.name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select(
+        "Table_Name", "Key_Value", "Name", "Type", "Address", "City", "Contact", "Applied_Edits", "Rejected_Edits"
+    )
+
+
 # -- approximate -------------------------------------------------------------
 
 

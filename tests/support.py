@@ -15,6 +15,7 @@ FEEDS = (
     "food_listings_data",
     "claims_data",
     "form_submissions",
+    "profile_edits",
 )
 
 
