@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.model import CLAIMS, FOOD_LISTINGS, PROVIDERS, RECEIVERS, TableSpec
-from larder.operators.load import Tables
+from larder.operators.load import Tables, meet_receivers
 
 PARENTS = {
     "food_listings": (("Provider_ID", PROVIDERS),),
@@ -133,7 +133,7 @@ def delete(t: Tables, spec: TableSpec, keys: DataFrame) -> Tables:
     if spec.name in ("providers", "food_listings"):
         c = c.join(l.select("Food_ID"), "Food_ID", "left_semi")
     if spec.name == "receivers":
-        c = c.join(r.select("Receiver_ID"), "Receiver_ID", "left_semi")
+        c = meet_receivers(c, r.select("Receiver_ID"), "left_semi")
     specs = (PROVIDERS, RECEIVERS, FOOD_LISTINGS, CLAIMS)
     return Tables(*(x.select(*s.column_names) for x, s in zip((p, r, l, c), specs)))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.clock import MICROS_PER_MINUTE, micros
 from larder.functions.text import INNER_SPACE_PATTERN, TRIM_PATTERN, contact_key, fold_case, squash_ws
-from larder.operators.load import Tables
+from larder.operators.load import Tables, meet_receivers
 from larder.operators.reports import AS_OF_SQL, as_of_or_latest_claim_day, n, qty
 
 
@@ -286,9 +286,7 @@ def claims_enriched(t: Tables) -> DataFrame:
         F.col("City").alias("Receiver_City"),
     )
     return (
-        t.claims.join(listing, "Food_ID")
-        .join(provider, "Provider_ID")
-        .join(receiver, "Receiver_ID")
+        meet_receivers(t.claims.join(listing, "Food_ID").join(provider, "Provider_ID"), receiver)
         .select(
             "Claim_ID", "Status", "Timestamp", "Food_ID", "Food_Name", "Quantity",
             "Expiry_Date", "Location", "Food_Type", "Meal_Type", "Provider_ID",
@@ -317,10 +315,9 @@ def cross_city_claims(t: Tables) -> DataFrame:
     pairs = t.claims.groupBy("Food_ID", "Receiver_ID").agg(
         n("_k"), _status_count("Completed").alias("_d")
     )
+    cities = t.receivers.select("Receiver_ID", F.col("City").alias("Receiver_City"))
     return (
-        pairs.join(t.food_listings.select("Food_ID", "Location"), "Food_ID")
-        .join(t.receivers.select("Receiver_ID", F.col("City").alias("Receiver_City")),
-              "Receiver_ID")
+        meet_receivers(pairs.join(t.food_listings.select("Food_ID", "Location"), "Food_ID"), cities)
         .where(F.col("Location").isNotNull() & F.col("Receiver_City").isNotNull()
                & (F.col("Location") != F.col("Receiver_City")))
         .groupBy("Location", "Receiver_City")

@@ -103,6 +103,16 @@ def _salt() -> Column:
     return F.pmod(F.xxhash64("line_no"), F.lit(RECEIVER_SALTS)).cast("int")
 
 
+def meet_receivers(rows: DataFrame, receivers: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` joined with ``receivers`` on ``Receiver_ID``, the rows of a busy receiver spread over tasks.
+
+    ``rows`` have ``Food_ID``, whose hash deals them out. ``how`` may also be ``left_semi`` or ``left_anti``.
+    """
+    salts = F.explode(F.sequence(F.lit(0), F.lit(RECEIVER_SALTS - 1)))
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("Food_ID"), F.lit(RECEIVER_SALTS)).cast("int"))
+    return dealt.join(receivers.withColumn("_salt", salts), ["Receiver_ID", "_salt"], how).drop("_salt")
+
+
 def screen_providers(feed: DataFrame) -> DataFrame:
     """Considered provider lines, cleaned, with ``_reason`` NULL when kept."""
     cat = PROVIDERS.category("Type")

@@ -50,7 +50,8 @@ def test_claim_stream_across_restarts_with_redelivery(spark, small_dir):
     assert not a and not b
 
 
-def test_form_stream_matches_batch(spark, small_dir):
+def test_form_stream_matches_batch(spark, small_dir, monkeypatch):
+    """Two batches, the second of which also brings a whole new copy of the tables."""
     tables = jobs.loaded_tables(spark, small_dir)
     root = _fresh(spark, "form-stream")
     form_stream.init_state(spark, tables, f"{root}/tables")
@@ -60,10 +61,16 @@ def test_form_stream_matches_batch(spark, small_dir):
     for i in range(2):
         log.where(F.col("seq").between(cuts[i] + 1, cuts[i + 1])).write.parquet(f"{root}/log/c-{i}")
         if i == 1:
+            monkeypatch.setattr(form_stream, "COMPACT_SHARE", 0)
             log.where(F.col("seq") <= 40).write.parquet(f"{root}/log/again-{i}")
         form_stream.start_submission_stream(
             spark, f"{root}/log/*", log.schema, f"{root}/tables", f"{root}/ckpt"
         ).awaitTermination()
+        now = form_stream.committed(spark, f"{root}/tables")
+        assert (now.version, now.base) == ((1, 0), (2, 2))[i]
+        changes = spark.read.parquet(f"{root}/tables/changes/providers/version=1")
+        named = log.where(F.col("form").endswith("_provider") & (F.col("seq") <= cuts[1])).select("Provider_ID").distinct()
+        assert changes.count() <= named.count()
     batch = jobs.applied_submissions(spark, small_dir)
     a, b = support.diff(
         support.spark_rows(form_stream.all_outcomes(spark, f"{root}/tables")),
