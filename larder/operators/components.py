@@ -19,24 +19,28 @@ def connected_components(links: DataFrame) -> DataFrame:
     stars by alternating two steps: each node passes its larger neighbours on to
     its least neighbour, then its smaller ones. Both keep components connected,
     and the number of steps grows with the logarithm of the longest path, not
-    with the path. Each round is written to the shared folder, which keeps plans
+    with the path. Each step is written to the shared folder, which keeps plans
     short and survives lost executors. A hub's links stay where they are and its
     minimum is sent to them; only the links of other nodes are shuffled by node.
     Links with a null end and links from a node to itself are ignored.
     """
-    spark, (a, b) = links.sparkSession, links.columns
+    a, b = links.columns
     links = links.where(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b)))
     edges = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("component"))
     state = None
     while True:
-        path = fresh_path(spark, "components")
-        edges.distinct().write.parquet(path)
-        edges = spark.read.parquet(path)
+        edges = _stored(edges.distinct())
         now = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first()
         if now == state:
             return edges
         state, most = now, now[0] * HUB_SHARE
-        edges = _small_star(_large_star(edges, most), most)
+        edges = _small_star(_stored(_large_star(edges, most)), most)
+
+
+def _stored(edges: DataFrame) -> DataFrame:
+    path = fresh_path(edges.sparkSession, "components")
+    edges.write.parquet(path)
+    return edges.sparkSession.read.parquet(path)
 
 
 def _large_star(edges: DataFrame, most: float) -> DataFrame:
@@ -58,6 +62,9 @@ def with_least(links: DataFrame, most: float) -> DataFrame:
     Nodes with more than ``most`` links are met where their links lie.
     """
     least = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    hubs = F.broadcast(least.where(F.col("n") > most).drop("n"))
-    rest = links.join(hubs, "node", "left_anti").join(least.where(F.col("n") <= most).drop("n"), "node")
-    return links.join(hubs, "node").unionByName(rest)
+    hubs = F.broadcast(least.where(F.col("n") > most).select("node", F.col("least").alias("hub_least")))
+    met = links.join(hubs, "node", "left")
+    rest = met.where("hub_least IS NULL").join(least.where(F.col("n") <= most), "node")
+    return met.where("hub_least IS NOT NULL").select("node", "other", F.col("hub_least").alias("least")).union(
+        rest.select("node", "other", "least")
+    )
