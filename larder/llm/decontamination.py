@@ -67,10 +67,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
 def without_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no window with the benchmark, columns unchanged.
 
-    A document id that stands on several rows goes as soon as one of them is hit.
+    Each row is judged by its own text, also where ids are missing or repeated.
     """
-    hit = contamination(docs, benchmark, window).where("contaminated").select(F.col("doc_id").alias("hit_id"))
-    return docs.join(hit.distinct(), F.col("doc_id").cast("long").eqNullSafe(F.col("hit_id")), "left_anti")
+    key = F.xxhash64("doc_id", "text")
+    found = contamination(docs.select(key.alias("doc_id"), "text"), benchmark, window)
+    hit = found.where("contaminated").select(F.col("doc_id").alias("_hit")).distinct()
+    return docs.join(hit, key == F.col("_hit"), "left_anti")
 
 
 def _of_length(hashes: np.ndarray, n: int) -> np.ndarray:

@@ -144,5 +144,8 @@ def _score(model: ToxicityModel) -> Callable:
             features = np.array([_features(t.as_py(), model) for t in batch["text"]]).reshape(-1, 3)
             scores = pa.array(model.calibration.scores(features))
             yield pa.RecordBatch.from_arrays([*batch.columns, scores], [*batch.schema.names, "score"])
+        # Workers live on after this task, and their memory with them.
+        _compressors.cache_clear()
+        pa.default_memory_pool().release_unused()
 
     return run
