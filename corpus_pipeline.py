@@ -8,18 +8,26 @@ keep the columns of ``docs``; the last returns token pieces placed in sequences.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.llm import decontamination, near_duplicates, packing, passages, toxicity
 from larder.session import fresh_path
 
 
+def _beside(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], *added: str) -> DataFrame:
+    """The columns of ``docs`` after ``operator``, also those named like one that it adds."""
+    own = {c: f"_own_{c}" if c.lower() in added else c for c in docs.columns}
+    return operator(docs.withColumnsRenamed(own)).select(*(F.col(o).alias(c) for c, o in own.items()))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents that are toxic with a probability of a half or more."""
     labelled = spark.read.parquet(f"{folder}/documents.parquet")
     model = toxicity.fit_toxicity(labelled, spark.read.parquet(f"{folder}/labels.parquet"))
-    return toxicity.with_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    return _beside(docs, lambda own: toxicity.with_toxicity(own, model).where("score < 0.5"), "score")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -29,7 +37,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cuts passages of 50 words or more that an earlier document, or the same one, has already."""
-    return passages.without_repeats(docs, length=50).select(*docs.columns)
+    return _beside(docs, lambda own: passages.without_repeats(own, length=50), "n_words", "n_removed")
 
 
 def remove_benchmark_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
