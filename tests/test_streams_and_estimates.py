@@ -40,6 +40,8 @@ def test_claim_stream_across_restarts_with_redelivery(spark, small_dir):
         claim_stream.start_claims_stream(
             spark, f"{root}/feed/*", listings, receivers, f"{root}/state", f"{root}/ckpt"
         ).awaitTermination()
+    plan = claim_stream.first_lines(claim_stream.read_feed_stream(spark, f"{root}/feed/*"))._jdf.queryExecution()
+    assert "Aggregate" in plan.analyzed().toString() and "Pandas" not in plan.analyzed().toString()
     got = claim_stream.streamed_claims(spark, f"{root}/state")
     a, b = support.diff(support.spark_rows(got), support.spark_rows(tables.claims))
     assert not a and not b
