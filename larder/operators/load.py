@@ -16,7 +16,8 @@ ships at most one row per map task: hot keys do not pile into one task.
 Parent checks are left outer joins to the parent's key column; the parent is
 unique on its key, so they never multiply rows, and adaptive execution picks a
 broadcast only when the measured parent size is below the threshold. One receiver
-may make a tenth of all claims, so claims meet receivers on the key and a salt.
+may make a tenth of all claims, so claims meet receivers on the key and a salt,
+always in a sort-merge join.
 """
 
 from __future__ import annotations
@@ -95,8 +96,16 @@ RECEIVER_SALTS = 16
 
 def _salted_receivers(receivers: DataFrame, alias: str) -> DataFrame:
     """The receivers' keys once per salt, to be joined on the key and :func:`_salt`."""
+    return _once_per_salt(receivers.select(F.col("Receiver_ID").alias(alias)))
+
+
+def _once_per_salt(receivers: DataFrame) -> DataFrame:
+    """``receivers`` with each ``_salt``, never broadcast.
+
+    Size estimates do not count the copies, so that a broadcast could exceed the driver's memory.
+    """
     salts = F.explode(F.sequence(F.lit(0), F.lit(RECEIVER_SALTS - 1)))
-    return receivers.select(F.col("Receiver_ID").alias(alias), salts.alias("_salt"))
+    return receivers.withColumn("_salt", salts).hint("merge")
 
 
 def _salt() -> Column:
@@ -108,9 +117,8 @@ def meet_receivers(rows: DataFrame, receivers: DataFrame, how: str = "inner") ->
 
     ``rows`` have ``Food_ID``, whose hash deals them out. ``how`` may also be ``left_semi`` or ``left_anti``.
     """
-    salts = F.explode(F.sequence(F.lit(0), F.lit(RECEIVER_SALTS - 1)))
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64("Food_ID"), F.lit(RECEIVER_SALTS)).cast("int"))
-    return dealt.join(receivers.withColumn("_salt", salts), ["Receiver_ID", "_salt"], how).drop("_salt")
+    return dealt.join(_once_per_salt(receivers), ["Receiver_ID", "_salt"], how).drop("_salt")
 
 
 def screen_providers(feed: DataFrame) -> DataFrame:

@@ -45,3 +45,12 @@ def test_a_busy_receivers_claims_are_spread_over_tasks(spark, small_dir, name):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert any("Join" in line and "_salt" in line for line in text.splitlines())
+
+
+@pytest.mark.parametrize("name", [
+    "load_claims", "claim_status_share", "city_supply_demand", "cross_city_claims", "delete_receivers",
+    "fk_filter_claims",
+])
+def test_receivers_copied_per_salt_are_never_broadcast(spark, small_dir, name):
+    joins = [line for line in plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "Join" in line and "_salt" in line]
+    assert joins and not any("Broadcast" in line for line in joins)
