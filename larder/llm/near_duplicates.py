@@ -19,13 +19,11 @@ are connected components of links.
   rows grow with the number of documents, not of pairs.
 * Where more than ``REACH`` documents share a prefix, as filled-in forms do, or a
   partition ends, a partner may stand out of reach in every order. Such documents
-  are also sorted by each of their rarest shingles. Two sets that overlap by
-  ``similarity`` share one of these, and few documents of a crowd do.
+  also meet all others of the crowd with which they share one of their rarest
+  shingles, however many these are. Two sets that overlap by ``similarity`` share one.
 
 With 16 orders, a pair at similarity 0.8 shares no prefix of two values in any
-of them with a chance of 1e-7. Links can still be missed between documents of a
-crowd if each shingle among their rarest that they share is one that more than
-``REACH`` others of the crowd have too.
+of them with a chance of 1e-7.
 
 Odd input: documents without words have an empty set and no links. Missing ids
 count as last; a group of such documents alone has a null component. Rows that
@@ -37,6 +35,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -56,7 +55,11 @@ ORDERS, DEPTH, LEAST, REACH = 16, 8, 2, 64
 AGREE = 100
 LAST = (1 << 63) - 1
 #: Counters for how often shingles occur in a crowd, a few megabytes.
-BUCKETS = 1 << 18
+BUCKETS, STRETCHES = 1 << 18, 1 << 8
+#: So many documents that share a shingle are compared by one task at a time, with as many others.
+PART = 4096
+#: Bits that bound how many members two sets do not share.
+PARITIES = 1024
 PAIRS = "a long, b long, crowded boolean"
 
 
@@ -214,10 +217,12 @@ def _crossing_links(grouped: DataFrame, reached: DataFrame, texts: DataFrame, sh
 
 
 def _sharing_rare_shingles(crowd: DataFrame, texts: DataFrame, shingle: int, similarity: float) -> DataFrame:
-    """Similar-looking pairs of different groups in the crowd that share one of their rarest shingles.
+    """All similar-looking pairs of different groups in the crowd that share one of their rarest shingles.
 
     Shingles are ranked by how often their bucket occurs in the crowd, then by hash. Any
     common ranking is right; a rare start of it keeps the documents per shingle few.
+    Documents that share a shingle with many others are dealt out in parts, and
+    each part meets each other part in a place of its own.
     """
     spark = crowd.sparkSession
     texts = texts.join(crowd.select("id"), "id", "left_semi")
@@ -227,28 +232,99 @@ def _sharing_rare_shingles(crowd: DataFrame, texts: DataFrame, shingle: int, sim
         for batch in (s for b in batches for s in slices(b)):
             hashes = _sets(WordTable(batch["text"], WORD, FOLD), shingle)[1]
             n += np.bincount(hashes % np.uint64(BUCKETS), minlength=BUCKETS)
-        used = np.flatnonzero(n)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], ["bucket", "n"])
-
-    counted = texts.mapInArrow(buckets, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
-    often = np.zeros(BUCKETS, np.int64)  # at most BUCKETS rows, however large the crowd
-    often[counted["bucket"].to_numpy()] = counted["n"].to_numpy()
-    often = spark.sparkContext.broadcast(often)
+        yield _counts(dict(enumerate(n.reshape(STRETCHES, -1))) if n.any() else {})
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = {}
+        for batch in batches:
+            for stretch, more in zip(batch["stretch"].to_pylist(), batch["n"].to_pylist()):
+                n[stretch] = n.get(stretch, 0) + np.frombuffer(more, np.int64)
+        yield _counts(n)
+
+    kinds = "stretch long, n binary"
+    counted = texts.mapInArrow(buckets, kinds).repartition("stretch").mapInArrow(summed, kinds).toArrow()
+    often = np.zeros((STRETCHES, BUCKETS // STRETCHES), np.int64)  # of one size, however large the crowd
+    for stretch, n in zip(counted["stretch"].to_pylist(), counted["n"].to_pylist()):
+        often[stretch] = np.frombuffer(n, np.int64)
+    often = spark.sparkContext.broadcast(often.ravel())
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             owner, hashes = _sets(WordTable(batch["text"], WORD, FOLD), shingle)
-            order = np.lexsort((hashes, often.value[hashes % np.uint64(BUCKETS)], owner))
-            owner, hashes = owner[order], hashes[order]
+            n = often.value[hashes % np.uint64(BUCKETS)]
+            order = np.lexsort((hashes, n, owner))
+            owner, hashes, n = owner[order], hashes[order], n[order]
             size = np.bincount(owner, minlength=batch.num_rows)
             rank = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
             # Sets that overlap enough share so many members that one is among these.
-            pick = rank <= size[owner] - np.ceil(size[owner] * similarity - 1e-9)
-            yield pa.RecordBatch.from_arrays([batch["id"].take(pa.array(owner[pick])), pa.array(hashes[pick].view(np.int64))], ["id", "place"])
+            pick = (rank <= size[owner] - np.ceil(size[owner] * similarity - 1e-9)) & (n > 1)
+            columns = [hashes.view(np.int64), size[owner], rank, (n - 1) // PART + 1]
+            own = pa.array([x.tobytes() for x in _parities(owner, hashes, batch.num_rows)], pa.binary())
+            columns = [*(c.take(pa.array(owner[pick])) for c in (batch["id"], own)), *(pa.array(c[pick]) for c in columns)]
+            yield pa.RecordBatch.from_arrays(columns, ["id", "parities", "place", "size", "rank", "parts"])
+
+    rows = texts.mapInArrow(rarest, "id long, parities binary, place long, size long, rank long, parts long")
+    rows = rows.join(crowd.select("id", "group", "sketch"), "id").withColumn("sketch", F.concat("sketch", "parities"))
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+    rows = rows.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
+    rows = rows.repartition("place", "low", "high").sortWithinPartitions("place", "low", "high")
+    rows = rows.select("place", "low", "high", "part", "id", "group", "size", "rank", "sketch")
+    return rows.mapInArrow(partial(_meeting, round(similarity * 100)), PAIRS).select("a", "b").distinct()
+
+
+def _counts(n: dict[int, np.ndarray]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.int64()), pa.array([c.tobytes() for c in n.values()], pa.binary())], ["stretch", "n"])
+
+
+def _parities(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
+    """For each of ``n`` sets, ``PARITIES`` bits that tell which hash values an odd number of members have.
 
-    rows = texts.mapInArrow(rarest, "id long, place long").join(crowd.select("id", "group", "sketch"), "id")
-    rows = rows.repartitionByRange("place", "id").sortWithinPartitions("place", "id")
-    return rows.mapInArrow(partial(_neighbours, 0), PAIRS).select("a", "b").distinct()
+    The bits of two sets differ in no more places than the sets have members of their own.
+    """
+    at, times = np.unique(owner * PARITIES + (hashes >> np.uint64(20)).astype(np.int64) % PARITIES, return_counts=True)
+    at = at[times % 2 == 1]
+    bits = np.zeros(n * PARITIES // 8, np.uint8)
+    np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+    return bits.reshape(n, -1)
+
+
+def _meeting(hundredths: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All similar-looking pairs of different groups among rows that share ``place``, ``low`` and ``high``.
+
+    Such rows stand together. A pair is left out where the ranks of the shared shingle
+    show that it is not the first one shared or that too few can follow.
+    """
+    before = None
+    for batch in chain(batches, [None]):
+        if batch is not None and batch.num_rows:
+            now = [batch[c].to_numpy() for c in batch.schema.names[:-1]]
+            now.append(np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(-1, (ORDERS * DEPTH + PARITIES) // 64))
+            before = now if before is None else [np.concatenate(x) for x in zip(before, now)]
+        elif batch is not None or before is None:
+            continue
+        place, low, high, part, ids, group, size, rank, sketch = before
+        first = np.ones(len(ids), bool)
+        first[1:] = (place[1:] != place[:-1]) | (low[1:] != low[:-1]) | (high[1:] != high[:-1])
+        starts = np.append(np.flatnonzero(first), len(ids))
+        end = np.repeat(starts[1:], np.diff(starts))
+        done = len(ids) if batch is None else starts[-2]  # the last rows may go on in the next batch
+        before = [x[done:] for x in before]
+        a, step = np.arange(done), 1
+        while len(a := a[a + step < end[a]]):
+            b = a + step
+            good = (group[a] != group[b]) & ((low[a] == high[a]) | (part[a] != part[b]))
+            most = np.minimum(size[a] - rank[a], size[b] - rank[b])
+            good &= (100 + hundredths) * most >= hundredths * (size[a] + size[b])
+            own, other = a[good], b[good]
+            differ = np.bitwise_count(sketch[own] ^ sketch[other])
+            agree = ORDERS * DEPTH - differ[:, : ORDERS * DEPTH // 64].sum(axis=1, dtype=np.int64)
+            apart = differ[:, ORDERS * DEPTH // 64 :].sum(axis=1, dtype=np.int64)
+            good = (agree >= AGREE) & ((100 + hundredths) * apart <= (100 - hundredths) * (size[own] + size[other]))
+            own, other = own[good], other[good]
+            if len(own):
+                yield _pairs(ids[own], ids[other])
+            step += 1
 
 
 def _in_orders(classes: DataFrame, *more: str) -> DataFrame:

@@ -10,6 +10,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
@@ -135,6 +136,23 @@ def test_near_duplicates_among_texts_of_one_form(spark):
     assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
 
 
+def test_near_duplicates_among_texts_that_share_all_their_words_with_many(spark):
+    rnd = np.random.default_rng(5)
+    ticked = np.zeros((3000, 200), bool)
+    for i in range(0, len(ticked), 2):  # made-up forms: half of all boxes ticked, 27 of them otherwise in the copy
+        on = rnd.permutation(200)
+        ticked[i, on[:100]] = ticked[i + 1, on[27:127]] = True
+    shared = ticked.astype(np.float32) @ ticked.T.astype(np.float32) + 150
+    linked = np.argwhere(np.triu(100 * shared >= 80 * (500 - shared), 1))
+    assert linked.tolist() == [[i, i + 1] for i in range(0, len(ticked), 2)]
+    form = " ".join(f"form{i}" for i in range(150))
+    texts = [f"{form} {' '.join(f'box{j}' for j in np.flatnonzero(row))}" for row in ticked]
+    order = rnd.permutation(len(texts)).tolist()
+    docs = spark.createDataFrame([(order[i], text) for i, text in enumerate(texts)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicate_groups(docs, shingle=1).collect()}
+    assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
+
+
 def test_one_document_stays_of_each_group(spark):
     docs, rows = _docs(spark)
     left = near_duplicates.one_of_each_group(docs)
