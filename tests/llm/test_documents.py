@@ -66,6 +66,20 @@ def test_repeated_passages(spark, length):
     assert sorted(clean, key=_key) == sorted([(i, t or "", n) for i, t, n in expected], key=_key)
 
 
+def test_neighbouring_repeats_travel_as_one_row(spark):
+    """Two texts so long that they are read one at a time share 300 words."""
+    passage = " ".join(f"p{i}" for i in range(300))
+    texts = spark.createDataFrame([(i, 1, f"{str(i) * 1_100_000} {passage}") for i in range(2)], "_key long, _copy int, text string")
+    found = passages.repeated_suffixes(texts, 20).collect()
+    assert {r._key for r in found} == {1} and sorted(r.start + i for r in found for i in range(r.repeats)) == list(range(1, 282))
+    assert len(found) < 100
+
+
+def test_a_very_common_prefix_is_split(spark, monkeypatch):
+    monkeypatch.setattr(passages, "BUSY", 2)
+    test_repeated_passages(spark, 9)
+
+
 def test_benchmark_windows(spark):
     docs, rows = _docs(spark)
     texts = [t for _, t in rows]
