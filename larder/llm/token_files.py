@@ -34,6 +34,8 @@ from larder.session import ship_package
 COUNTS = np.array([60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1])
 ESCAPE = 15
 BLOCK = 128
+#: Words a worker remembers with their ids, about 110 MB.
+REMEMBERED = 600_000
 ROW = "shard int, shard_start long, doc_id long, n_tokens long, blocks array<int>, words binary"
 
 
@@ -142,7 +144,7 @@ def _encode(definition, end_id: int) -> Callable:
     end = int(end_id).to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, shard, start = id_encoder(definition.value), TaskContext.get().partitionId(), 0
+        encode, shard, start = id_encoder(definition.value, REMEMBERED), TaskContext.get().partitionId(), 0
         for batch in (s for b in batches for s in slices(b)):
             ids = [encode(t.as_py()) + end for t in batch["text"]]
             n = np.array([len(x) // 4 for x in ids])

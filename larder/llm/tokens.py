@@ -36,16 +36,22 @@ SPACE = chr(WRITTEN[0x20])
 
 
 class Words(dict):
-    """Word -> ``encode(word)``, filled as words come up and emptied when full."""
+    """Word -> ``encode(word)``, filled as words come up.
 
-    def __init__(self, encode: Callable, known: dict | None = None):
+    When half of ``remembered`` words are in, they are set aside, and those that come up again are taken back.
+    """
+
+    def __init__(self, encode: Callable, known: dict | None = None, remembered: int = REMEMBERED):
         super().__init__(known or {})
-        self.encode, self.known = encode, known or {}
+        self.encode, self.known, self.aside, self.most = encode, known or {}, {}, remembered // 2
 
     def __missing__(self, word: str):
-        value = self.encode(word)
+        value = self.aside.get(word)
+        if value is None:
+            value = self.encode(word)
         if len(word) <= LONGEST:
-            if len(self) >= REMEMBERED + len(self.known):
+            if len(self) >= self.most + len(self.known):
+                self.aside = dict(self)
                 self.clear()
                 self.update(self.known)
             self[word] = value
@@ -117,11 +123,11 @@ def word_encoder(definition: str) -> WordEncoder:
 
 
 @functools.lru_cache(maxsize=4)
-def id_encoder(definition: str) -> Callable[[str | None], bytes]:
+def id_encoder(definition: str, remembered: int = REMEMBERED) -> Callable[[str | None], bytes]:
     """A function from a text to its ids, as little-endian unsigned 32-bit integers."""
     encoder = word_encoder(definition)
 
-    words = Words(lambda word: _packed(encoder.word(word)))
+    words = Words(lambda word: _packed(encoder.word(word)), remembered=remembered)
 
     def ids(text: str | None) -> bytes:
         split = encoder.split(text or "")

@@ -14,7 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from larder.llm import decontamination, near_duplicates, packing, passages, token_counts, token_files
+from larder.llm import decontamination, near_duplicates, packing, passages, token_counts, token_files, tokens
 from larder.session import fresh_path
 
 SCHEMA = "doc_id long, text string, n_words int, score string, sequence_id string, n_tokens string"
@@ -254,3 +254,11 @@ def test_empty_tables(spark):
     path = fresh_path(spark, "ids")
     token_files.write_token_files(docs, name, path, end_id=2)
     assert token_files.read_token_files(spark, path).count() == 0
+
+
+def test_frequent_words_stay_known_when_others_fill_the_memory():
+    encoded = []
+    words = tokens.Words(lambda word: encoded.append(word) or word, remembered=20)
+    for i in range(100):
+        assert words["the"] == "the" and words[f"w{i}"] == f"w{i}"
+    assert encoded.count("the") == 1 and len(words) + len(words.aside) <= 20
