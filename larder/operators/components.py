@@ -64,7 +64,8 @@ def with_least(links: DataFrame, most: float) -> DataFrame:
     least = links.groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
     hubs = F.broadcast(least.where(F.col("n") > most).select("node", F.col("least").alias("hub_least")))
     met = links.join(hubs, "node", "left")
-    rest = met.where("hub_least IS NULL").join(least.where(F.col("n") <= most), "node")
+    # Stored links are small for what they hold, so Spark would broadcast the minima of millions of nodes.
+    rest = met.where("hub_least IS NULL").join(least.where(F.col("n") <= most).hint("merge"), "node")
     return met.where("hub_least IS NOT NULL").select("node", "other", F.col("hub_least").alias("least")).union(
         rest.select("node", "other", "least")
     )

@@ -35,7 +35,8 @@ def claim_network_components(spark: SparkSession, t: Tables) -> DataFrame:
     found = connected_components(completed_edges(t).select(node(1, "Provider_ID").alias("a"), node(0, "Receiver_ID").alias("b")))
     nodes = found.union(found.select("component", "component").distinct()).toDF("node", "component")
     sizes = nodes.groupBy("component").agg(F.count("*").alias("Component_Size"))
-    return nodes.join(sizes, "component").select(
+    # There may be millions of components, so their sizes are never broadcast.
+    return nodes.join(sizes.hint("merge"), "component").select(
         F.when(F.col("node.kind") == 0, "receiver").otherwise("provider").alias("Node_Type"),
         F.col("node.id").alias("Node_ID"),
         F.col("component.id").alias("Component_ID"),

@@ -61,3 +61,9 @@ def test_star_and_chain_together(spark):
     rows = [(0, i) for i in range(1, 3000)] + [(i, i + 1) for i in range(3000, 3400)] + [(5000, 5001)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(rows, "a long, b long")).collect()}
     assert found == {**dict.fromkeys(range(1, 3000), 0), **dict.fromkeys(range(3001, 3401), 3000), 5001: 5000}
+
+
+def test_minima_of_ordinary_nodes_are_never_broadcast(spark):
+    links = spark.range(1, 4).selectExpr("id AS node", "0L AS other")  # so small that Spark would broadcast them
+    plan = components.with_least(links, 10)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan
