@@ -54,3 +54,13 @@ def test_a_busy_receivers_claims_are_spread_over_tasks(spark, small_dir, name):
 def test_receivers_copied_per_salt_are_never_broadcast(spark, small_dir, name):
     joins = [line for line in plan(getattr(jobs, name)(spark, small_dir)).splitlines() if "Join" in line and "_salt" in line]
     assert joins and not any("Broadcast" in line for line in joins)
+
+
+def broadcast_joins(df) -> list[str]:
+    return [line for line in plan(df).splitlines() if "BroadcastHashJoin" in line]
+
+
+def test_keys_of_considered_lines_are_never_broadcast(spark, small_dir):
+    df = jobs.load_rejects(spark, small_dir)
+    assert "LeftAnti" in plan(df)
+    assert not any("LeftAnti" in line for line in broadcast_joins(df))
