@@ -51,11 +51,12 @@ def _broken_rule(spec: TableSpec, columns: Iterable[str]) -> Column:
 
 def _judged_inserts(t: Tables, spec: TableSpec, rows: DataFrame) -> DataFrame:
     """``rows`` with ``Reason``: why a row cannot be inserted, other rows of the batch aside."""
-    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present"))
+    # Keys compress so well that Spark would take large tables of them for small and broadcast them.
+    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present")).hint("merge")
     judged = rows.join(present, spec.key, "left")
     known = F.lit(True)
     for fk, parent in PARENTS.get(spec.name, ()):
-        found = t.get(parent.name).select(F.col(parent.key).alias(fk), F.lit(True).alias(f"_{fk}"))
+        found = t.get(parent.name).select(F.col(parent.key).alias(fk), F.lit(True).alias(f"_{fk}")).hint("merge")
         judged = judged.join(found, fk, "left")
         known = known & F.col(f"_{fk}").isNotNull()
     reason = F.coalesce(
@@ -109,7 +110,7 @@ def update(t: Tables, spec: TableSpec, changes: DataFrame) -> DataFrame:
 
 def rejected_updates(t: Tables, spec: TableSpec, changes: DataFrame) -> DataFrame:
     """The changes that break a rule or name no present key, with ``Reason``."""
-    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present"))
+    present = t.get(spec.name).select(spec.key, F.lit(True).alias("_present")).hint("merge")
     reason = F.coalesce(
         _broken_rule(spec, UPDATABLE[spec.name]), F.when(F.col("_present").isNull(), "unknown_key")
     )

@@ -64,3 +64,10 @@ def test_keys_of_considered_lines_are_never_broadcast(spark, small_dir):
     df = jobs.load_rejects(spark, small_dir)
     assert "LeftAnti" in plan(df)
     assert not any("LeftAnti" in line for line in broadcast_joins(df))
+
+
+@pytest.mark.parametrize("name", ["insert_claims", "insert_receivers", "rejected_edits"])
+def test_keys_of_present_rows_are_never_broadcast_to_forms(spark, small_dir, name):
+    # The loads may still broadcast a small table: lines meet their parents on _pid and _fid.
+    found = broadcast_joins(getattr(jobs, name)(spark, small_dir))
+    assert all("_pid" in line or "_fid" in line for line in found)
