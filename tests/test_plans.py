@@ -71,3 +71,9 @@ def test_keys_of_present_rows_are_never_broadcast_to_forms(spark, small_dir, nam
     # The loads may still broadcast a small table: lines meet their parents on _pid and _fid.
     found = broadcast_joins(getattr(jobs, name)(spark, small_dir))
     assert all("_pid" in line or "_fid" in line for line in found)
+
+
+def test_keys_named_by_forms_are_never_broadcast(spark, small_dir):
+    df = jobs.providers_after_submissions(spark, small_dir)
+    assert "LeftAnti" in plan(df)
+    assert not any("LeftAnti" in line for line in broadcast_joins(df))
