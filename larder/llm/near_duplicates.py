@@ -14,9 +14,10 @@ are connected components of links.
   that share at least ``LEAST`` values, the most similar one. Links are confirmed
   on the full sets and make the first groups.
 * Documents are then compared with all of those ``REACH`` that are in other groups,
-  so that no link hides behind a closer-looking pair that was refused. Here the
-  sets stand in the sorted orders themselves and are compared in place, so that
-  rows grow with the number of documents, not of pairs.
+  so that no link hides behind a closer-looking pair that was refused. Parity bits of
+  the sets first rule out most pairs that overlap too little. The sets of the others
+  stand in the sorted orders themselves and are compared in place, so that rows grow
+  with the number of documents, not of pairs.
 * Where more than ``REACH`` documents share a prefix, as filled-in forms do, or a
   partition ends, a partner may stand out of reach in every order. Such documents
   also meet all others of the crowd with which they share one of their rarest
@@ -54,6 +55,9 @@ ORDERS, DEPTH, LEAST, REACH = 16, 8, 2, 64
 #: one in 100,000 pairs at similarity 0.8. More dissimilar pairs need no check.
 AGREE = 100
 LAST = (1 << 63) - 1
+#: Documents that have others out of reach in so many orders are searched again. A pair at
+#: similarity 0.8 meets in fewer orders with a chance of 1 in 400,000.
+CROWDED = 2
 #: Counters for how often shingles occur in a crowd, a few megabytes.
 BUCKETS, STRETCHES = 1 << 18, 1 << 8
 #: So many documents that share a shingle are compared by one task at a time, with as many others.
@@ -78,18 +82,21 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 5, similarity: float =
 
     # Only documents with some similar neighbour take part from here on, with their texts.
     proposals = _stored(_proposals(classes.withColumn("group", F.col("id"))), "proposals")
-    ends = proposals.select("a").union(proposals.select("b")).distinct().toDF("id")
+    pairs = proposals.where("not crowded")
+    crowded = proposals.where("crowded").groupBy(F.col("a").alias("id")).count().where(F.col("count") >= CROWDED).select("id")
+    ends = pairs.select("a").union(pairs.select("b")).union(crowded).distinct().toDF("id")
     texts = _stored(_likely(docs, ends).join(ends, "id").groupBy("id").agg(F.min("text").alias("text")), "texts")
-    close = _stored(classes.join(ends, "id"), "close")
+    close = classes.join(texts.mapInArrow(_parities(shingle), "id long, size long, parities binary"), "id")
+    close = _stored(close.withColumn("sketch", F.concat("sketch", "parities")), "close")
 
-    links = _stored(_confirmed(proposals.where("a != b"), texts, shingle, similarity), "links")
+    links = _stored(_confirmed(pairs.where("a != b"), texts, shingle, similarity), "links")
     groups = connected_components(links)
     grouped = close.join(groups, F.col("id") == F.col("node"), "left").withColumn("group", F.coalesce("component", "id"))
-    grouped = _stored(grouped.select("id", "group", "signature", "sketch"), "grouped")
-    reached = _stored(_in_orders(grouped).mapInArrow(partial(_neighbours, 0), PAIRS).select("a", "b").distinct(), "reached")
+    grouped = _stored(grouped.select("id", "group", "size", "signature", "sketch"), "grouped")
+    near = partial(_neighbours, round(similarity * 100))
+    reached = _stored(_in_orders(grouped, "size").mapInArrow(near, PAIRS).select("a", "b").distinct(), "reached")
     crossing = _crossing_links(grouped, reached, texts, shingle, similarity)
-    crowd = grouped.join(proposals.where("crowded").select(F.col("a").alias("id")), "id", "left_semi")
-    hidden = _sharing_rare_shingles(crowd, texts, shingle, similarity)
+    hidden = _sharing_rare_shingles(grouped.join(crowded, "id", "left_semi"), texts, shingle, similarity)
     hidden = _stored(hidden.join(reached, ["a", "b"], "left_anti"), "hidden")
     new = _stored(crossing.union(_confirmed(hidden, texts, shingle, similarity)), "links")
     if not new.isEmpty():
@@ -194,8 +201,8 @@ def _signatures(shingle: int) -> Callable:
 def _proposals(classes: DataFrame) -> DataFrame:
     """Distinct pairs ``a < b`` to check.
 
-    ``a = b`` only says that a document has some similar neighbour or, where
-    ``crowded``, that it may have one out of reach.
+    ``a = b`` only says that a document has some similar neighbour. Where ``crowded``,
+    ``a`` may have one out of reach in the order ``b``.
     """
     return _in_orders(classes).mapInArrow(partial(_neighbours, None), PAIRS).distinct()
 
@@ -212,7 +219,7 @@ def _crossing_links(grouped: DataFrame, reached: DataFrame, texts: DataFrame, sh
             yield pa.RecordBatch.from_arrays([batch["id"], own], ["id", "shingles"])
 
     rows = grouped.join(crossing, "id").join(texts.mapInArrow(sets, "id long, shingles binary"), "id")
-    rows = _in_orders(_stored(rows, "crossing"), "shingles")
+    rows = _in_orders(_stored(rows, "crossing"), "size", "shingles")
     return rows.mapInArrow(partial(_neighbours, round(similarity * 100)), PAIRS).select("a", "b").distinct()
 
 
@@ -221,6 +228,7 @@ def _sharing_rare_shingles(crowd: DataFrame, texts: DataFrame, shingle: int, sim
 
     Shingles are ranked by how often their bucket occurs in the crowd, then by hash. Any
     common ranking is right; a rare start of it keeps the documents per shingle few.
+    Those chosen are then counted one by one, and only documents of groups that share one meet.
     Documents that share a shingle with many others are dealt out in parts, and
     each part meets each other part in a place of its own.
     """
@@ -251,20 +259,20 @@ def _sharing_rare_shingles(crowd: DataFrame, texts: DataFrame, shingle: int, sim
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (s for b in batches for s in slices(b)):
             owner, hashes = _sets(WordTable(batch["text"], WORD, FOLD), shingle)
-            n = often.value[hashes % np.uint64(BUCKETS)]
-            order = np.lexsort((hashes, n, owner))
-            owner, hashes, n = owner[order], hashes[order], n[order]
+            order = np.lexsort((hashes, often.value[hashes % np.uint64(BUCKETS)], owner))
+            hashes = hashes[order].view(np.int64)
             size = np.bincount(owner, minlength=batch.num_rows)
-            rank = np.arange(len(owner)) - (np.cumsum(size) - size)[owner]
             # Sets that overlap enough share so many members that one is among these.
-            pick = (rank <= size[owner] - np.ceil(size[owner] * similarity - 1e-9)) & (n > 1)
-            columns = [hashes.view(np.int64), size[owner], rank, (n - 1) // PART + 1]
-            own = pa.array([x.tobytes() for x in _parities(owner, hashes, batch.num_rows)], pa.binary())
-            columns = [*(c.take(pa.array(owner[pick])) for c in (batch["id"], own)), *(pa.array(c[pick]) for c in columns)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "parities", "place", "size", "rank", "parts"])
-
-    rows = texts.mapInArrow(rarest, "id long, parities binary, place long, size long, rank long, parts long")
-    rows = rows.join(crowd.select("id", "group", "sketch"), "id").withColumn("sketch", F.concat("sketch", "parities"))
+            most = np.minimum(size, size - np.ceil(size * similarity - 1e-9).astype(np.int64) + 1)
+            start = np.cumsum(size) - size
+            places = pa.array([hashes[i : i + n] for i, n in zip(start, most)], pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([batch["id"], places], ["id", "places"])
+
+    chosen = texts.mapInArrow(rarest, "id long, places array<long>").join(crowd.select("id", "group"), "id")
+    chosen = _stored(chosen.select("id", "group", F.posexplode("places").alias("rank", "place")), "places")
+    shared = chosen.groupBy("place").agg(F.count("*").alias("n"), F.min("group").alias("low"), F.max("group").alias("high"))
+    shared = shared.where("low < high").select("place", F.expr(f"(n - 1) div {PART} + 1").alias("parts"))
+    rows = chosen.drop("group").join(shared, "place").join(crowd.select("id", "group", "size", "sketch"), "id")
     rows = rows.withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
     rows = rows.withColumn("low", F.least("part", "other")).withColumn("high", F.greatest("part", "other"))
@@ -277,16 +285,32 @@ def _counts(n: dict[int, np.ndarray]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.int64()), pa.array([c.tobytes() for c in n.values()], pa.binary())], ["stretch", "n"])
 
 
-def _parities(owner: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` sets, ``PARITIES`` bits that tell which hash values an odd number of members have.
+def _parities(shingle: int) -> Callable:
+    """The size of each text's set, and ``PARITIES`` bits that tell which hash values an odd number of members have.
 
     The bits of two sets differ in no more places than the sets have members of their own.
     """
-    at, times = np.unique(owner * PARITIES + (hashes >> np.uint64(20)).astype(np.int64) % PARITIES, return_counts=True)
-    at = at[times % 2 == 1]
-    bits = np.zeros(n * PARITIES // 8, np.uint8)
-    np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
-    return bits.reshape(n, -1)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in (s for b in batches for s in slices(b)):
+            owner, hashes = _sets(WordTable(batch["text"], WORD, FOLD), shingle)
+            at, times = np.unique(owner * PARITIES + (hashes >> np.uint64(20)).astype(np.int64) % PARITIES, return_counts=True)
+            at = at[times % 2 == 1]
+            bits = np.zeros(batch.num_rows * PARITIES // 8, np.uint8)
+            np.bitwise_or.at(bits, at >> 3, (1 << (at & 7)).astype(np.uint8))
+            own = pa.array([x.tobytes() for x in bits.reshape(batch.num_rows, -1)], pa.binary())
+            size = pa.array(np.bincount(owner, minlength=batch.num_rows))
+            yield pa.RecordBatch.from_arrays([batch["id"], size, own], ["id", "size", "parities"])
+
+    return run
+
+
+def _look_similar(a: np.ndarray, b: np.ndarray, sizes: np.ndarray, hundredths: int) -> np.ndarray:
+    """Whether sets with these sketches and parities, and so many members in all, may overlap by ``hundredths``."""
+    differ = np.bitwise_count(a ^ b)
+    agree = ORDERS * DEPTH - differ[:, : ORDERS * DEPTH // 64].sum(axis=1, dtype=np.int64)
+    apart = differ[:, ORDERS * DEPTH // 64 :].sum(axis=1, dtype=np.int64)
+    return (agree >= AGREE) & ((100 + hundredths) * apart <= (100 - hundredths) * sizes)
 
 
 def _meeting(hundredths: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -317,10 +341,7 @@ def _meeting(hundredths: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.
             most = np.minimum(size[a] - rank[a], size[b] - rank[b])
             good &= (100 + hundredths) * most >= hundredths * (size[a] + size[b])
             own, other = a[good], b[good]
-            differ = np.bitwise_count(sketch[own] ^ sketch[other])
-            agree = ORDERS * DEPTH - differ[:, : ORDERS * DEPTH // 64].sum(axis=1, dtype=np.int64)
-            apart = differ[:, ORDERS * DEPTH // 64 :].sum(axis=1, dtype=np.int64)
-            good = (agree >= AGREE) & ((100 + hundredths) * apart <= (100 - hundredths) * (size[own] + size[other]))
+            good = _look_similar(sketch[own], sketch[other], size[own] + size[other], hundredths)
             own, other = own[good], other[good]
             if len(own):
                 yield _pairs(ids[own], ids[other])
@@ -343,23 +364,24 @@ def _neighbours(hundredths: int | None, batches: Iterator[pa.RecordBatch]) -> It
     """Pairs of similar neighbours among rows sorted by ``place``, which neighbours share.
 
     With None, each document and its most similar neighbour of another group, or itself;
-    also, as ``crowded``, documents that share their place with others out of reach.
-    With 0, all pairs of different groups. Otherwise only those of them whose
-    ``shingles`` overlap by so many hundredths.
+    also, as ``crowded``, documents that share their place with others out of reach, and
+    the order. Otherwise all pairs of different groups that may overlap by so many
+    hundredths or, where rows have ``shingles``, do so.
     """
     before = edge = None
     for batch in batches:
         if not batch.num_rows:
             continue
         place, ids, group = (batch[c].to_numpy() for c in ("place", "id", "group"))
-        sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(-1, ORDERS * DEPTH // 64)
-        sets = np.empty(len(ids), object)
-        if hundredths:
+        sketch = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        size = np.zeros(len(ids), np.int64) if hundredths is None else batch["size"].to_numpy()
+        sets, exact = np.empty(len(ids), object), "shingles" in batch.schema.names
+        if exact:
             sets[:] = [np.frombuffer(s, np.uint64) for s in batch["shingles"].to_pylist()]
-        now = [place, ids, group, sketch, sets]
+        now = [place, ids, group, sketch, size, sets]
         old = 0 if before is None else len(before[0])
         edge = place[0] if edge is None else edge
-        place, ids, group, sketch, sets = now if before is None else [np.concatenate(x) for x in zip(before, now)]
+        place, ids, group, sketch, size, sets = now if before is None else [np.concatenate(x) for x in zip(before, now)]
         best, partner = np.full(len(ids), AGREE - 1), np.arange(len(ids))
         similar = np.zeros(len(ids), bool)
         for step in range(1, min(REACH, len(ids) - 1) + 1):
@@ -367,25 +389,26 @@ def _neighbours(hundredths: int | None, batches: Iterator[pa.RecordBatch]) -> It
             a = a[a + step >= old]
             if not len(a):
                 break
-            agree = ORDERS * DEPTH - np.bitwise_count(sketch[a] ^ sketch[a + step]).sum(axis=1, dtype=np.int64)
-            similar[a[agree >= AGREE]] = similar[a[agree >= AGREE] + step] = True
-            better = (agree > best[a]) & (group[a] != group[a + step])
             if hundredths is not None:
-                a = a[better]
-                if hundredths:
-                    a = a[[_overlap(sets[i], sets[i + step], hundredths) for i in a]] if len(a) else a
+                a = a[group[a] != group[a + step]]
+                a = a[_look_similar(sketch[a], sketch[a + step], size[a] + size[a + step], hundredths)]
+                if exact and len(a):
+                    a = a[[_overlap(sets[i], sets[i + step], hundredths) for i in a]]
                 yield _pairs(ids[a], ids[a + step])
                 continue
+            agree = ORDERS * DEPTH - np.bitwise_count(sketch[a] ^ sketch[a + step]).sum(axis=1, dtype=np.int64)
+            similar[a[agree >= AGREE]] = similar[a[agree >= AGREE] + step] = True
+            better = (agree > best[a]) & (group[a] != group[a + step])
             best[a[better]], partner[a[better]] = agree[better], a[better] + step
         if hundredths is None:
             yield _pairs(ids[similar], ids[partner[similar]])
             far = np.flatnonzero(place[: -REACH - 1] == place[REACH + 1 :])
             hidden = np.unique(np.concatenate([far, far + REACH + 1, np.flatnonzero(place == edge)]))
-            yield _pairs(ids[hidden], ids[hidden], crowded=True)
-        before = [x[-REACH - 1 :] for x in (place, ids, group, sketch, sets)]
+            yield _crowded(ids[hidden], place[hidden])
+        before = [x[-REACH - 1 :] for x in (place, ids, group, sketch, size, sets)]
     if hundredths is None and before is not None:  # the next partition may go on with this place
-        last = before[1][before[0] == before[0][-1]]
-        yield _pairs(last, last, crowded=True)
+        last = before[0] == before[0][-1]
+        yield _crowded(before[1][last], before[0][last])
 
 
 def _overlap(a: np.ndarray, b: np.ndarray, hundredths: int) -> bool:
@@ -399,8 +422,13 @@ def _overlap(a: np.ndarray, b: np.ndarray, hundredths: int) -> bool:
     return 100 * shared >= hundredths * (size - shared)
 
 
-def _pairs(own: np.ndarray, other: np.ndarray, crowded: bool = False) -> pa.RecordBatch:
-    columns = [np.minimum(own, other), np.maximum(own, other), np.full(len(own), crowded)]
+def _pairs(own: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+    columns = [np.minimum(own, other), np.maximum(own, other), np.zeros(len(own), bool)]
+    return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "crowded"])
+
+
+def _crowded(ids: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+    columns = [ids, place >> 16 * LEAST, np.ones(len(ids), bool)]
     return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["a", "b", "crowded"])
 
 

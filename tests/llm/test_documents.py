@@ -167,6 +167,22 @@ def test_near_duplicates_among_texts_that_share_all_their_words_with_many(spark)
     assert got == {order[i]: min(order[i], order[i ^ 1]) for i in range(len(texts))}
 
 
+def test_pairs_that_overlap_too_little_do_not_grow_with_a_group(spark, monkeypatch):
+    rnd, stored, counts = random.Random(3), near_duplicates._stored, {}
+
+    def counted(df, name):
+        out = stored(df, name)
+        counts[name] = max(counts.get(name, 0), out.count())
+        return out
+
+    monkeypatch.setattr(near_duplicates, "_stored", counted)
+    form = [f"form{i}" for i in range(400)]  # made-up forms, all 0.67 similar to each other
+    texts = [" ".join(form + [f"own{rnd.random()}" for _ in range(100)]) for _ in range(400)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert near_duplicates.near_duplicate_groups(docs, shingle=1).where("kept").count() == len(texts)
+    assert counts["reached"] < len(texts)
+
+
 def test_one_document_stays_of_each_group(spark):
     docs, rows = _docs(spark)
     left = near_duplicates.one_of_each_group(docs)
